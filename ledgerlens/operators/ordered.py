@@ -82,13 +82,16 @@ def exact_quantiles(
         F.sum("_c").alias("_n"), F.min("_before").alias("_start")
     )
     q_array = F.array(*[F.lit(float(q)) for q in qs])
+    tg = [f"_t{i}" for i in range(len(groups))]
     targets = stats.select(
-        *groups,
-        "_n",
+        *[F.col(g).alias(t) for g, t in zip(groups, tg)],
+        F.lit(0).alias("_all"),
         "_start",
         F.explode(q_array).alias("q"),
+        "_n",
     ).select(
-        *groups,
+        *tg,
+        "_all",
         "_start",
         "q",
         (F.col("q") * (F.col("_n") - 1)).alias("_exact"),
@@ -96,29 +99,25 @@ def exact_quantiles(
         F.ceil(F.col("q") * (F.col("_n") - 1)).cast("long").alias("_hi"),
     )
     local = placed.select(
-        *groups,
-        F.col(value).cast("double").alias("_v"),
-        "_before",
-        "_c",
+        *groups, F.lit(0).alias("_one"), F.col(value).cast("double").alias("_v"), "_before", "_c"
     )
-    if not groups:
-        # One target row per quantile: a bounded side, broadcast on a constant key.
-        local = local.withColumn("_all", F.lit(0))
-        targets = F.broadcast(targets.withColumn("_all", F.lit(0)))
-        cond = [local["_all"] == targets["_all"]]
+    if groups:
+        cond = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
     else:
-        cond = [local[g].eqNullSafe(targets[g]) for g in groups]
+        # One target row per quantile: a bounded side, broadcast on a constant key.
+        targets = F.broadcast(targets)
+        cond = [F.col("_one") == F.col("_all")]
     joined = local.join(targets, cond, "inner")
-    start = joined["_before"] - targets["_start"]
-    covers_lo = (targets["_lo"] >= start) & (targets["_lo"] < start + joined["_c"])
-    covers_hi = (targets["_hi"] >= start) & (targets["_hi"] < start + joined["_c"])
+    start = F.col("_before") - F.col("_start")
+    covers_lo = (F.col("_lo") >= start) & (F.col("_lo") < start + F.col("_c"))
+    covers_hi = (F.col("_hi") >= start) & (F.col("_hi") < start + F.col("_c"))
     picked = joined.where(covers_lo | covers_hi).select(
-        *[targets[g].alias(g) for g in groups],
-        targets["q"],
-        targets["_exact"],
-        targets["_lo"],
-        F.when(covers_lo, joined["_v"]).alias("_vlo"),
-        F.when(covers_hi, joined["_v"]).alias("_vhi"),
+        *groups,
+        "q",
+        "_exact",
+        "_lo",
+        F.when(covers_lo, F.col("_v")).alias("_vlo"),
+        F.when(covers_hi, F.col("_v")).alias("_vhi"),
     )
     return picked.groupBy(*groups, "q").agg(
         (

@@ -65,9 +65,9 @@ def mixed_category_usage(
         F.col("_v").isNotNull() & (F.col("_v") != "")
     )
     counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_N"))
+    total = counts.agg(F.sum("_n").alias("_total_rows"))
     usage = F.when(
-        F.col("_n") >= F.greatest(F.lit(float(min_rows)), F.lit(min_share) * F.col("_N")),
+        F.col("_n") >= F.greatest(F.lit(float(min_rows)), F.lit(min_share) * F.col("_total_rows")),
         F.lit("category"),
     ).otherwise(F.lit("free_text"))
     labelled = attach_totals(counts, total).withColumn("usage", usage)
@@ -145,7 +145,10 @@ def blank_value_counts(df: DataFrame) -> DataFrame:
         for c in cols
     ]
     return wide.select(F.col("_rows").alias("rows"), F.explode(F.array(*entries)).alias("_e")).select(
-        "_e.column_name", F.col("rows").cast("long"), F.col("_e.nulls").cast("long"), F.col("_e.blanks").cast("long")
+        "_e.column_name",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("_e.nulls").cast("long").alias("nulls"),
+        F.col("_e.blanks").cast("long").alias("blanks"),
     )
 
 

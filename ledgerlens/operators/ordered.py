@@ -138,3 +138,47 @@ def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
         value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out)
     )
     return df.join(ranks, value, "left")
+
+
+def previous_in_group(
+    df: DataFrame,
+    key: str,
+    order_cols: Sequence[str],
+    carry: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: the values of the preceding row of
+    the same ``key`` in ``order_cols`` order (null for a group's first row).
+
+    A ``lag`` window partitioned by the key would put a hot key into one task. Here
+    the rows are range partitioned on ``(key, *order_cols)``, so a large group spans
+    several ranges; each range computes its lag locally and a range's first row of a
+    key takes its predecessor from the last row of the nearest non-empty earlier
+    range (one row per range, broadcast)."""
+    n = _partitions(df, num_partitions)
+    order = [key, *order_cols]
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    local = ranged.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_key", F.lag(key).over(w))
+    for c in carry:
+        local = local.withColumn(f"prev_{c}", F.lag(c).over(w))
+    last_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_l_{c}") for c in carry])
+    lasts = local.groupBy("_part").agg(F.max_by(last_struct, F.col("_rn")).alias("_last"))
+    # For each range: the last row of the nearest non-empty earlier range.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_from"))
+    joined = local.join(F.broadcast(carried), "_part", "left")
+    boundary = (F.col("_rn") == 1) & (F.col("_from")[key] == F.col(key))
+    out = joined
+    for c in carry:
+        out = out.withColumn(
+            f"prev_{c}", F.when(boundary, F.col("_from")[f"_l_{c}"]).otherwise(F.col(f"prev_{c}"))
+        )
+    has_prev = F.when(F.col("_rn") == 1, boundary).otherwise(F.col("_prev_key") == F.col(key))
+    return out.withColumn("has_prev", F.coalesce(has_prev, F.lit(False))).drop(
+        "_part", "_rn", "_prev_key", "_from"
+    )

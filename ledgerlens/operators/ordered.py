@@ -172,13 +172,18 @@ def previous_in_group(
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = lasts.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_from"))
     joined = local.join(F.broadcast(carried), "_part", "left")
-    boundary = (F.col("_rn") == 1) & (F.col("_from")[key] == F.col(key))
-    out = joined
+    boundary = F.coalesce((F.col("_rn") == 1) & (F.col("_from")[key] == F.col(key)), F.lit(False))
+    has_prev = F.when(F.col("_rn") == 1, boundary).otherwise(
+        F.coalesce(F.col("_prev_key") == F.col(key), F.lit(False))
+    )
+    out = joined.withColumn("has_prev", has_prev)
     for c in carry:
         out = out.withColumn(
-            f"prev_{c}", F.when(boundary, F.col("_from")[f"_l_{c}"]).otherwise(F.col(f"prev_{c}"))
+            f"prev_{c}",
+            F.when(~F.col("has_prev"), F.lit(None))
+            .when(F.col("_rn") == 1, F.col("_from")[f"_l_{c}"])
+            .otherwise(F.col(f"prev_{c}")),
         )
-    has_prev = F.when(F.col("_rn") == 1, boundary).otherwise(F.col("_prev_key") == F.col(key))
-    return out.withColumn("has_prev", F.coalesce(has_prev, F.lit(False))).drop(
+    return out.drop(
         "_part", "_rn", "_prev_key", "_from"
     )

@@ -139,10 +139,18 @@ def deduplicate(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     return df.join(keep, ROW_ID, "left_semi")
 
 
-def flagged_keys(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+def flagged_rows_once(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+    """False-duplicate rows materialised in the checkpoint folder, for jobs that use
+    them in several branches (the signatures are then computed once)."""
+    return false_duplicate_rows(df, lists).checkpoint(eager=True)
+
+
+def flagged_keys(
+    df: DataFrame, lists: Sequence[str] | None = None, flagged: DataFrame | None = None
+) -> DataFrame:
     """Per distinct key of the false-duplicate rows (null its own row): how many rows
     are flagged, the first of them, and how many rows the key has in all."""
-    flagged = false_duplicate_rows(df, lists)
+    flagged = flagged if flagged is not None else false_duplicate_rows(df, lists)
     per_key = flagged.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("flagged_rows"), F.min(ROW_ID).alias("first_row_id")
     )
@@ -157,10 +165,12 @@ def flagged_keys(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame
     )
 
 
-def rows_of_flagged_keys(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+def rows_of_flagged_keys(
+    df: DataFrame, lists: Sequence[str] | None = None, flagged: DataFrame | None = None
+) -> DataFrame:
     """Every row whose key equals a flagged key (plain equality: a null key matches
     nothing), flagged or not, with a ``flagged`` marker."""
-    flagged = false_duplicate_rows(df, lists)
+    flagged = flagged if flagged is not None else flagged_rows_once(df, lists)
     keys = flagged.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     return (
         df.join(keys, KEY, "left_semi")
@@ -183,11 +193,13 @@ def _unpivot_lists(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
     ).select("key", ROW_ID, "_e.*")
 
 
-def differing_list_columns(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+def differing_list_columns(
+    df: DataFrame, lists: Sequence[str] | None = None, rows: DataFrame | None = None
+) -> DataFrame:
     """Per flagged key and list column: the number of distinct values among the
     key's rows (null is a value), kept when above one, and the key's row count."""
     lists = list_columns_of(df, lists)
-    rows = rows_of_flagged_keys(df, lists)
+    rows = rows if rows is not None else rows_of_flagged_keys(df, lists)
     cells = _unpivot_lists(rows.select(KEY, ROW_ID, *lists), lists)
     per_value = cells.groupBy("key", "column_name", "column_pos", "value_sig").agg(
         F.count(F.lit(1)).alias("_c")
@@ -206,9 +218,14 @@ def conflict_values(df: DataFrame, lists: Sequence[str] | None = None) -> DataFr
     """Every row's value of every differing column of its key:
     ``(key, first_row_id, column_name, column_pos, row_id, value_json)``."""
     lists = list_columns_of(df, lists)
-    rows = rows_of_flagged_keys(df, lists).select(KEY, ROW_ID, *lists)
-    differing = differing_list_columns(df, lists).select("key", "column_name", "column_pos")
-    firsts = flagged_keys(df, lists).where(F.col("key").isNotNull()).select("key", "first_row_id")
+    flagged = flagged_rows_once(df, lists)
+    rows = rows_of_flagged_keys(df, lists, flagged).select(KEY, ROW_ID, *lists).checkpoint(eager=True)
+    differing = differing_list_columns(df, lists, rows).select("key", "column_name", "column_pos")
+    firsts = (
+        flagged.where(F.col(KEY).isNotNull())
+        .groupBy(F.col(KEY).alias("key"))
+        .agg(F.min(ROW_ID).alias("first_row_id"))
+    )
     chosen = F.lit(None).cast("string")
     for name in lists:
         chosen = F.when(
@@ -237,7 +254,7 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
     gets a sort key ``(first_row_id, section, column_pos, item)`` and the numbering
     is one distributed running count over that key."""
     spark = df.sparkSession
-    values = conflict_values(df, lists)
+    values = conflict_values(df, lists).checkpoint(eager=True)
     per_key = (
         values.select("key", "first_row_id", "column_pos", "column_name")
         .distinct()

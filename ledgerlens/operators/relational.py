@@ -84,17 +84,25 @@ def subtype_dimension(bridge: DataFrame) -> DataFrame:
     )
 
 
-def store_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], location: str
-) -> DataFrame:
-    """Write each table as Parquet under ``location/<name>`` (replacing earlier
-    contents), read it back and report ``(table_name, rows)``."""
-    report = []
-    for name, frame in tables.items():
-        path = f"{location.rstrip('/')}/{name}"
+class TableStore:
+    """Stores tables as Parquet folders under one location, replacing earlier
+    contents, and reads each table back to check its schema and count its rows."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.counts: list[tuple[str, int]] = []
+
+    def put(self, name: str, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` as table ``name`` and return the stored table."""
+        path = f"{self.location}/{name}"
         frame.write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
-        if back.schema.simpleString() != frame.schema.simpleString():
+        stored = self.spark.read.parquet(path)
+        if stored.schema.simpleString() != frame.schema.simpleString():
             raise RuntimeError(f"table {name} was stored with another schema")
-        report.append((name, back.count()))
-    return spark.createDataFrame(report, "table_name string, rows bigint")
+        # The row count comes from the files as read back (Parquet footers).
+        self.counts.append((name, stored.count()))
+        return stored
+
+    def report(self) -> DataFrame:
+        return self.spark.createDataFrame(self.counts, "table_name string, rows bigint")

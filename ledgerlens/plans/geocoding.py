@@ -355,3 +355,56 @@ SELECT row_id, cep,
        status, from_cache
 FROM s
 """
+
+_TWO_HOP_KEYS_SQL = GEOCODE_POSTCODES_TWO_HOP_SQL.replace(
+    "SELECT row_id, cep,\n       CASE WHEN from_cache", "SELECT DISTINCT cep,\n       CASE WHEN from_cache"
+)
+_DIRECT_KEYS_SQL = GEOCODE_POSTCODES_DIRECT_SQL.replace(
+    "SELECT p.row_id, p.cep,", "SELECT DISTINCT p.cep,"
+)
+
+_RECONCILED_CTE = (
+    "WITH th AS (" + _TWO_HOP_KEYS_SQL + "), di AS (" + _DIRECT_KEYS_SQL + """),
+r AS (
+  SELECT th.cep, th.status AS two_hop_status, di.status AS direct_status,
+         CASE WHEN di.status = 'ok' THEN di.lat WHEN th.status = 'ok' THEN th.lat END AS lat,
+         CASE WHEN di.status = 'ok' THEN di.lon WHEN th.status = 'ok' THEN th.lon END AS lon,
+         CASE WHEN di.status = 'ok' THEN 'direct' WHEN th.status = 'ok' THEN 'two_hop' END AS source,
+         CASE WHEN di.status = 'ok' AND th.status = 'ok' THEN
+           2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(th.lat - di.lat) / 2), 2)
+             + cos(radians(di.lat)) * cos(radians(th.lat)) * pow(sin(radians(th.lon - di.lon) / 2), 2)))) END AS distance_km
+  FROM th JOIN di ON th.cep = di.cep
+  WHERE th.cep IS NOT NULL
+)
+""")
+
+PROVIDER_RECONCILIATION_SQL = _RECONCILED_CTE + "SELECT * FROM r"
+
+COMBINED_PROJECT_COORDINATES_SQL = _RECONCILED_CTE + """
+SELECT p.row_id, p.idUnico, r.lat, r.lon, r.source FROM investment_projects p LEFT JOIN r ON r.cep = p.cep
+"""
+
+GEOCODE_COVERAGE_SUMMARY_SQL = _RECONCILED_CTE + """
+, c AS (SELECT cep, count(*) AS n FROM investment_projects WHERE cep IS NOT NULL GROUP BY cep),
+s AS (
+  SELECT 'two_hop' AS provider, two_hop_status AS status, cep FROM r
+  UNION ALL SELECT 'direct', direct_status, cep FROM r
+  UNION ALL SELECT 'combined', CASE WHEN two_hop_status = 'ok' OR direct_status = 'ok' THEN 'ok' ELSE direct_status END, cep FROM r
+)
+SELECT provider, status, count(*)::BIGINT AS keys, sum(n)::BIGINT AS projects, count(*) / (SELECT count(*) FROM c) AS share
+FROM s JOIN c USING (cep) GROUP BY provider, status
+"""
+
+SHARED_POINTS_SQL = _ENTRIES_CTE + """
+SELECT provider, lat, lon, list_sort(list_distinct(list(replace(postcode, '-', '')))) AS codes, count(*)::BIGINT AS entries
+FROM e WHERE status = 'ok' GROUP BY provider, lat, lon HAVING count(DISTINCT replace(postcode, '-', '')) > 1
+"""
+
+INVESTMENT_BY_TOWN_SQL = (
+    "WITH l AS (" + _LATEST_SQL.format(table="address_replies", key="postcode") + "), a AS ("
+    + _ADDRESS_CLASSIFIED.format(source="l") + """),
+t AS (SELECT postcode, CASE WHEN outcome = 'ok' THEN nullif(regexp_replace(b, '^[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F}\\x{85}\\pZ]+|[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F}\\x{85}\\pZ]+$', '', 'g'), '') END AS town FROM a)
+SELECT t.town, count(*)::BIGINT AS rows, coalesce(round(sum(p.investment), 2), 0)::DECIMAL(38,2) AS total_investment
+FROM investment_projects p LEFT JOIN t ON t.postcode = replace(p.cep, '-', '')
+GROUP BY t.town
+""")

@@ -30,3 +30,22 @@ def append_new_records(
     """Newly downloaded records that the stored project table does not hold yet."""
     records = ingest_listing_pages(spark, base_dir, landing_path)
     return pg.new_records(records, projects(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PAGE_FETCH_AUDIT_SQL = """
+WITH a AS (
+  SELECT *, coalesce(http_status = 200 AND json_type(jb) = 'OBJECT' AND json_type(jb -> '$.content') = 'ARRAY', false) AS ok,
+         json_array_length(jb -> '$.content') AS n
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM api_pages)
+), c AS (
+  SELECT page, fetch_id, ok, CASE WHEN ok THEN n END::INT AS records FROM a
+  QUALIFY row_number() OVER (PARTITION BY page ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT a.page, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE NOT a.ok)::BIGINT AS failed,
+       count(*) FILTER (WHERE a.ok)::BIGINT AS landed, c.fetch_id AS counting_fetch_id, c.ok AS counting_ok,
+       c.records, min(a.fetched_at) AS first_fetched_at, max(a.fetched_at) AS last_fetched_at,
+       count(*) FILTER (WHERE a.ok) > 1 AS repeated
+FROM a JOIN c USING (page) GROUP BY a.page, c.fetch_id, c.ok, c.records
+"""

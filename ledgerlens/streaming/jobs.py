@@ -101,7 +101,10 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
             F.min_by(F.struct("page_size", "fetch_id", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("_a")
         ).select("page", "body_hash", "_a.*")
         if path_exists(spark, landing):
-            landed = spark.read.parquet(landing).select("page", "body_hash")
+            # Joining on the partition column lets dynamic partition pruning read
+            # only the pages this batch touches.
+            touched = first_copies.select("page").distinct()
+            landed = spark.read.parquet(landing).select("page", "body_hash").join(touched, "page", "left_semi")
             first_copies = first_copies.join(landed, ["page", "body_hash"], "left_anti")
         fresh = first_copies.checkpoint(eager=True)
         if not fresh.isEmpty():
@@ -168,7 +171,7 @@ def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        batch.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket", "batch_id"
         ).parquet(rows_path)
         touched = batch.select(KEY, "bucket").distinct().checkpoint(eager=True)

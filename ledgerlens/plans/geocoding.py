@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.postcode import without_hyphens
+from ledgerlens.functions.postcode import postcode_form, without_hyphens
 from ledgerlens.functions.parsing import cents_total
 from ledgerlens.functions.replies import OK
 from ledgerlens.functions.text import is_blank
@@ -196,6 +196,16 @@ def shared_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.where(F.size("codes") > 1)
 
 
+def postcode_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How project postcodes are written, with rows and distinct codes per form."""
+    df = projects(spark, base_dir).select(F.col("cep"), postcode_form(F.col("cep")).alias("form"))
+    code = F.when(F.col("form").isin("hyphenated", "plain"), without_hyphens(F.col("cep")))
+    return df.groupBy("form").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.when(F.col("form").isin("hyphenated", "plain"), F.count_distinct(code)).cast("long").alias("distinct_codes"),
+    )
+
+
 def investment_by_town(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projects and planned investment per town, the town from the address reply."""
     latest = geo.classify_addresses(
@@ -408,3 +418,16 @@ SELECT t.town, count(*)::BIGINT AS rows, coalesce(round(sum(p.investment), 2), 0
 FROM investment_projects p LEFT JOIN t ON t.postcode = replace(p.cep, '-', '')
 GROUP BY t.town
 """)
+
+POSTCODE_FORMAT_AUDIT_SQL = """
+WITH f AS (
+  SELECT cep, CASE WHEN cep IS NULL THEN 'null'
+                   WHEN regexp_full_match(cep, '[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F}\\x{85}\\pZ]*') THEN 'blank'
+                   WHEN regexp_full_match(cep, '[0-9]{5}-[0-9]{3}') THEN 'hyphenated'
+                   WHEN regexp_full_match(cep, '[0-9]{8}') THEN 'plain' ELSE 'other' END AS form
+  FROM investment_projects
+)
+SELECT form, count(*)::BIGINT AS rows,
+       CASE WHEN form IN ('hyphenated', 'plain') THEN count(DISTINCT replace(cep, '-', '')) END::BIGINT AS distinct_codes
+FROM f GROUP BY form
+"""

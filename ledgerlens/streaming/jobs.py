@@ -88,17 +88,23 @@ def fetch_status_counts_result(spark: SparkSession, partials: str) -> DataFrame:
 
 
 def run_landed_pages(spark: SparkSession, source: str, work: str, schema: StructType) -> DataFrame:
-    """Land good attempts as they arrive, partitioned by page; a body identical to
-    one already landed for its page is dropped. The result is the records of each
-    page's latest landed attempt."""
+    """Land good attempts as they arrive, partitioned by page. A body identical to
+    one already landed for its page is not landed again; every good attempt is
+    still logged as a version (page, attempt, body hash), so a page whose body
+    returns to an earlier text counts that text. The result is the records of each
+    page's latest version."""
     landing = os.path.join(work, "landing")
+    versions = os.path.join(work, "versions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(pg.good_attempt(F.col("http_status"), F.col("body"))).select(
             "page", "page_size", "fetch_id", "fetched_at", "body", F.sha2("body", 256).alias("body_hash")
-        )
+        ).checkpoint(eager=True)
+        good.select("page", "fetch_id", "fetched_at", "body_hash").withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(versions)
         first_copies = good.groupBy("page", "body_hash").agg(
-            F.min_by(F.struct("page_size", "fetch_id", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("_a")
+            F.min_by(F.struct("page_size", "body"), F.struct("fetched_at", "fetch_id")).alias("_a")
         ).select("page", "body_hash", "_a.*")
         if path_exists(spark, landing):
             # Joining on the partition column lets dynamic partition pruning read
@@ -111,15 +117,17 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
             fresh.write.mode("append").partitionBy("page").parquet(landing)
 
     _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
-    return landed_pages_result(spark, landing)
+    return landed_pages_result(spark, landing, versions)
 
 
-def landed_pages_result(spark: SparkSession, landing: str) -> DataFrame:
-    landed = spark.read.parquet(landing)
-    latest = landed.groupBy("page").agg(
-        F.max_by(F.struct("page_size", "body"), F.struct("fetched_at", "fetch_id")).alias("_a")
-    ).select("page", "_a.*")
-    return pg.unwrap_records(latest)
+def landed_pages_result(spark: SparkSession, landing: str, versions: str) -> DataFrame:
+    latest = (
+        spark.read.parquet(versions)
+        .groupBy("page")
+        .agg(F.max_by(F.col("body_hash"), F.struct("fetched_at", "fetch_id")).alias("body_hash"))
+    )
+    bodies = spark.read.parquet(landing).select("page", "body_hash", "page_size", "body")
+    return pg.unwrap_records(bodies.join(latest, ["page", "body_hash"], "left_semi"))
 
 
 # ---------------------------------------------------------------- cache updates

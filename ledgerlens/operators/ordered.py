@@ -74,6 +74,10 @@ def exact_quantiles(
     Returns ``(*group_cols, q, quantile)``.
     """
     groups = list(group_cols)
+    if not groups:
+        # One constant group, so the targets always join on a group key.
+        whole = exact_quantiles(df.withColumn("_whole", F.lit(0)), value, qs, ["_whole"])
+        return whole.drop("_whole")
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
         F.count(F.lit(1)).alias("_c")
     )
@@ -85,28 +89,19 @@ def exact_quantiles(
     tg = [f"_t{i}" for i in range(len(groups))]
     targets = stats.select(
         *[F.col(g).alias(t) for g, t in zip(groups, tg)],
-        F.lit(0).alias("_all"),
         "_start",
         F.explode(q_array).alias("q"),
         "_n",
     ).select(
         *tg,
-        "_all",
         "_start",
         "q",
         (F.col("q") * (F.col("_n") - 1)).alias("_exact"),
         F.floor(F.col("q") * (F.col("_n") - 1)).cast("long").alias("_lo"),
         F.ceil(F.col("q") * (F.col("_n") - 1)).cast("long").alias("_hi"),
     )
-    local = placed.select(
-        *groups, F.lit(0).alias("_one"), F.col(value).cast("double").alias("_v"), "_before", "_c"
-    )
-    if groups:
-        cond = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
-    else:
-        # One target row per quantile: a bounded side, broadcast on a constant key.
-        targets = F.broadcast(targets)
-        cond = [F.col("_one") == F.col("_all")]
+    local = placed.select(*groups, F.col(value).cast("double").alias("_v"), "_before", "_c")
+    cond = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
     joined = local.join(targets, cond, "inner")
     start = F.col("_before") - F.col("_start")
     covers_lo = (F.col("_lo") >= start) & (F.col("_lo") < start + F.col("_c"))

@@ -18,11 +18,10 @@ from ledgerlens.schema import KEY, ORGANIZATION_ROLES, ROW_ID
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row (broadcast on a
-    constant key: the side is one row by construction)."""
-    return df.withColumn("_k", F.lit(0)).join(
-        F.broadcast(totals.withColumn("_k", F.lit(0))), "_k"
-    ).drop("_k")
+    """Add each column of a one-row aggregate to every row as a scalar subquery:
+    Spark evaluates it once and ships the value to every task, with no join."""
+    return df.withColumns({c: totals.select(c).scalar() for c in totals.columns})
+
 
 COUNT_COLUMNS = ("qdtEmpregosGerados", "populacaoBeneficiada")
 BLANK_RULE_COLUMNS = ("cep", "endereco", "qdtEmpregosGerados", "populacaoBeneficiada")

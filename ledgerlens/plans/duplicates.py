@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import duplicates as dup
 from ledgerlens.schema import KEY, ROW_ID, array_columns, sql_type
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import projects
 
 SCALARS_SQL = (
@@ -132,9 +133,15 @@ def differing_list_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def conflict_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The false-duplicate report, one row per numbered line."""
-    return dup.conflict_report_lines(projects(spark, base_dir))
+def conflict_report_lines(
+    spark: SparkSession, base_dir: str, report_path: str | None = None
+) -> DataFrame:
+    """The false-duplicate report, one row per numbered line, also written in order
+    as one text file (to ``report_path``, or a fresh folder under the session's
+    checkpoint folder)."""
+    lines = dup.conflict_report_lines(projects(spark, base_dir)).checkpoint(eager=True)
+    dup.write_report(lines, report_path or scratch_path(spark, "conflict-report"))
+    return lines
 
 
 def mark_repeat_rows(spark: SparkSession, base_dir: str) -> DataFrame:

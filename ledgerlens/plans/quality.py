@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import projects
 
 
@@ -58,9 +59,15 @@ def defect_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.defect_signatures(projects(spark, base_dir))
 
 
-def quality_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every anomaly of every record in one findings table."""
-    return quality.quality_findings(projects(spark, base_dir))
+def quality_findings(
+    spark: SparkSession, base_dir: str, findings_path: str | None = None
+) -> DataFrame:
+    """Every anomaly of every record in one findings table, written to
+    ``findings_path`` (or a fresh folder under the session's checkpoint folder) and
+    returned as stored."""
+    target = findings_path or scratch_path(spark, "quality-findings")
+    quality.quality_findings(projects(spark, base_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- reference SQL

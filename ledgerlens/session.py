@@ -9,8 +9,8 @@ in UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,10 +58,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's ``spark.checkpoint.dir``; only when it is unset (a local
-    session, as in tests) create a private scratch folder for it."""
+    """Use the cluster's ``spark.checkpoint.dir``. Only a local session (as in
+    tests) without one gets a private scratch folder; on a cluster it must be set."""
     current = checkpoint_dir(spark)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by the cluster (HDFS, S3, ...)"
+            )
         current = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
@@ -70,16 +74,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for intermediate tables."""
+    """A fresh, not yet existing folder under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
-
-
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_COUNTER = _counter()
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -3,9 +3,11 @@
 Nodes are linked when they share a key (a project id, a normalised name, ...). The
 graph is kept bipartite (node -> key memberships), so a key shared by a third of all
 nodes adds one membership per node instead of all pairs between them. Each round
-spreads the smallest label through keys and back to nodes with two aggregations;
-the labels are checkpointed to the shared checkpoint folder every round to cut
-lineage, and the loop stops when no label changes.
+spreads the smallest label through keys and back to nodes with two aggregations,
+then jumps pointers (a node takes the label of its label), which halves label
+chains so long components settle in a logarithmic number of rounds. The labels are
+checkpointed to the shared checkpoint folder every round to cut lineage, and the
+loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -25,13 +27,21 @@ def connected_components(
     for _ in range(max_rounds):
         key_labels = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = members.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
+        spread = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        )
+        jumps = spread.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(offered, "node", "left")
+            spread.join(jumps, "label", "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_moved"),
+                F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+                "_old",
             )
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint(eager=True)
         )
         moved = updated.where(F.col("_moved")).limit(1).count()

@@ -27,11 +27,15 @@ def grid_clusters(
 ) -> DataFrame:
     """Adds ``cluster_id`` (smallest cell label of the cluster, null for outliers),
     ``point_kind`` ('core', 'border' or 'outlier') to every point with coordinates."""
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumns(
-        {
-            "_cy": F.floor(F.col(lat) / cell_deg).cast("long"),
-            "_cx": F.floor(F.col(lon) / cell_deg).cast("long"),
-        }
+    located = (
+        points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        .withColumns(
+            {
+                "_cy": F.floor(F.col(lat) / cell_deg).cast("long"),
+                "_cx": F.floor(F.col(lon) / cell_deg).cast("long"),
+            }
+        )
+        .checkpoint(eager=True)
     )
     cells = located.groupBy("_cy", "_cx").agg(F.count(F.lit(1)).alias("_n"))
     dense = cells.where(F.col("_n") >= min_points).select(

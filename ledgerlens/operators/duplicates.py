@@ -132,6 +132,20 @@ def mark_repeats(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame
     )
 
 
+def mark_duplicate_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``in_repeated_group``: true for every member of a group of rows equal on
+    ``columns`` (nulls equal) that has more than one row. Group sizes come from a
+    partial aggregation on the signature; the join back on the signature is left
+    to adaptive execution, which splits a skewed group's partition."""
+    signed = df.withColumn("_group_sig", signature(list(columns)))
+    sizes = signed.groupBy("_group_sig").agg(F.count(F.lit(1)).alias("_group_rows"))
+    return (
+        signed.join(sizes.where(F.col("_group_rows") > 1), "_group_sig", "left")
+        .withColumn("in_repeated_group", F.col("_group_rows").isNotNull())
+        .drop("_group_sig", "_group_rows")
+    )
+
+
 def deduplicate(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Keep the first row (smallest ``row_id``) of each exact-copy group, all columns
     unchanged. False duplicates are all kept. Idempotent."""

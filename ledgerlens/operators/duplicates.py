@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType
 
 from ledgerlens.schema import KEY, LIST_COLUMNS, ROW_ID, scalar_columns
 from ledgerlens.operators.ordered import running_before
+from ledgerlens.session import materialize
 
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
@@ -156,7 +157,7 @@ def deduplicate(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
 def flagged_rows_once(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """False-duplicate rows materialised in the checkpoint folder, for jobs that use
     them in several branches (the signatures are then computed once)."""
-    return false_duplicate_rows(df, lists).checkpoint(eager=True)
+    return false_duplicate_rows(df, lists).transform(materialize)
 
 
 def flagged_keys(
@@ -233,7 +234,7 @@ def conflict_values(df: DataFrame, lists: Sequence[str] | None = None) -> DataFr
     ``(key, first_row_id, column_name, column_pos, row_id, value_json)``."""
     lists = list_columns_of(df, lists)
     flagged = flagged_rows_once(df, lists)
-    rows = rows_of_flagged_keys(df, lists, flagged).select(KEY, ROW_ID, *lists).checkpoint(eager=True)
+    rows = rows_of_flagged_keys(df, lists, flagged).select(KEY, ROW_ID, *lists).transform(materialize)
     differing = differing_list_columns(df, lists, rows).select("key", "column_name", "column_pos")
     firsts = (
         flagged.where(F.col(KEY).isNotNull())
@@ -268,7 +269,7 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
     gets a sort key ``(first_row_id, section, column_pos, item)`` and the numbering
     is one distributed running count over that key."""
     spark = df.sparkSession
-    values = conflict_values(df, lists).checkpoint(eager=True)
+    values = conflict_values(df, lists).transform(materialize)
     per_key = (
         values.select("key", "first_row_id", "column_pos", "column_name")
         .distinct()

@@ -34,6 +34,7 @@ from ledgerlens.functions.replies import (
     place_parts,
 )
 from ledgerlens.functions.text import strip_ws
+from ledgerlens.session import materialize
 
 TWO_HOP, DIRECT = "two_hop", "direct"
 CACHE_COLUMNS = ("provider", "postcode", "lat", "lon", "status", "batch_id", "cached_at")
@@ -118,7 +119,7 @@ def append_cache_entries(
             F.localtimestamp().cast("timestamp_ntz").alias("cached_at"),
         )
     )
-    fresh = fresh.checkpoint(eager=True)
+    fresh = fresh.transform(materialize)
     count = fresh.count()
     if count:
         fresh.write.mode("append").parquet(path)

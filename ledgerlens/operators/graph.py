@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ledgerlens.session import materialize
 
 
 def connected_components(
@@ -22,8 +23,8 @@ def connected_components(
     """``nodes(node)`` and ``memberships(node, key)`` -> ``(node, component)`` where
     ``component`` is the smallest node of the node's connected component."""
     members = memberships.where(F.col("key").isNotNull()).select("node", "key").distinct()
-    members = members.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    members = members.transform(materialize)
+    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).transform(materialize)
     for _ in range(max_rounds):
         key_labels = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = members.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
@@ -42,7 +43,7 @@ def connected_components(
             )
             .withColumn("_moved", F.col("label") < F.col("_old"))
             .drop("_old")
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("node", "label")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from ledgerlens.session import materialize
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -39,7 +40,7 @@ def running_before(
     )
     # Freeze the range assignment: both branches below must see the same ranges,
     # and a recomputation could sample different range bounds.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.transform(materialize)
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_total"))
     offsets = totals.select(
         "_part",
@@ -155,7 +156,7 @@ def previous_in_group(
     ranged = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order])
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     w = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = ranged.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_key", F.lag(key).over(w))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.session import materialize
 
 _NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
@@ -35,7 +36,7 @@ def grid_clusters(
                 "_cx": F.floor(F.col(lon) / cell_deg).cast("long"),
             }
         )
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     cells = located.groupBy("_cy", "_cx").agg(F.count(F.lit(1)).alias("_n"))
     dense = cells.where(F.col("_n") >= min_points).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import duplicates as dup
 from ledgerlens.schema import KEY, ROW_ID, array_columns, sql_type
-from ledgerlens.session import scratch_path
+from ledgerlens.session import scratch_path, materialize
 from ledgerlens.sources.tables import projects
 
 SCALARS_SQL = (
@@ -139,7 +139,7 @@ def conflict_report_lines(
     """The false-duplicate report, one row per numbered line, also written in order
     as one text file (to ``report_path``, or a fresh folder under the session's
     checkpoint folder)."""
-    lines = dup.conflict_report_lines(projects(spark, base_dir)).checkpoint(eager=True)
+    lines = dup.conflict_report_lines(projects(spark, base_dir)).transform(materialize)
     dup.write_report(lines, report_path or scratch_path(spark, "conflict-report"))
     return lines
 

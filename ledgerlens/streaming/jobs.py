@@ -20,6 +20,7 @@ from ledgerlens.functions.replies import feature_parts
 from ledgerlens.operators.duplicates import false_duplicate_rows
 from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.sources import pages as pg
+from ledgerlens.session import materialize
 
 KEY_BUCKETS = 64
 
@@ -99,7 +100,7 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(pg.good_attempt(F.col("http_status"), F.col("body"))).select(
             "page", "page_size", "fetch_id", "fetched_at", "body", F.sha2("body", 256).alias("body_hash")
-        ).checkpoint(eager=True)
+        ).transform(materialize)
         good.select("page", "fetch_id", "fetched_at", "body_hash").withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(versions)
@@ -112,7 +113,7 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
             touched = first_copies.select("page").distinct()
             landed = spark.read.parquet(landing).select("page", "body_hash").join(touched, "page", "left_semi")
             first_copies = first_copies.join(landed, ["page", "body_hash"], "left_anti")
-        fresh = first_copies.checkpoint(eager=True)
+        fresh = first_copies.transform(materialize)
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("page").parquet(landing)
 
@@ -140,7 +141,7 @@ def run_geocode_cache_updates(
     postcode's earliest reply becomes an entry unless the cache as grown so far has
     one; one append per batch to the updates folder, which is never overwritten."""
     updates = os.path.join(work, "updates")
-    base_keys = cache.where(F.col("provider") == "direct").select("postcode").distinct().checkpoint(eager=True)
+    base_keys = cache.where(F.col("provider") == "direct").select("postcode").distinct().transform(materialize)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         outcome, lat, lon = feature_parts(F.col("http_status"), F.col("body"))
@@ -152,7 +153,7 @@ def run_geocode_cache_updates(
         if path_exists(spark, updates):
             known = known.unionByName(spark.read.parquet(updates).select("postcode"))
         fresh = earliest.join(known, "postcode", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        fresh = fresh.checkpoint(eager=True)
+        fresh = fresh.transform(materialize)
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(updates)
 
@@ -182,7 +183,7 @@ def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema
         batch.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket", "batch_id"
         ).parquet(rows_path)
-        touched = batch.select(KEY, "bucket").distinct().checkpoint(eager=True)
+        touched = batch.select(KEY, "bucket").distinct().transform(materialize)
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         stored = spark.read.parquet(rows_path).where(F.col("bucket").isin(buckets))
         stored = stored.where(F.col("batch_id") <= batch_id)

@@ -91,3 +91,25 @@ def test_cache_file_import(spark, tmp_dir):
     got = sorted((r["provider"], r["postcode"], r["status"], r["batch_id"]) for r in read_cache_files(spark, tmp_dir).collect())
     assert got == [("direct", "70000000", "ok", 0), ("two_hop", "70000-001", "not_found", 0), ("two_hop", "70000000", "ok", 0)]
     assert read_cache_files(spark, f"{tmp_dir}/missing").count() == 0
+
+
+def test_ingest_matches_python_json(spark, sf001, tmp_dir):
+    import pyarrow.parquet as pq
+
+    from ledgerlens.plans import ingest
+
+    fetched = pq.read_table(os.path.join(sf001, "api_pages.parquet")).to_pandas()
+    latest = fetched.sort_values(["fetched_at", "fetch_id"]).groupby("page").tail(1)
+    want = []
+    for row in latest.itertuples():
+        for pos, rec in enumerate(json.loads(row.body)["content"]):
+            subtypes = rec.get("subTipos")
+            want.append((row.page, pos, row.page * row.page_size + pos, rec.get("idUnico"), rec.get("name"),
+                         rec.get("cep"), rec.get("investment"),
+                         None if subtypes is None else tuple((s["id"], s["descricao"], s["idTipo"]) for s in subtypes)))
+    got = [
+        (r["page"], r["pos"], r["row_id"], r["idUnico"], r["name"], r["cep"], r["investment"],
+         None if r["subTipos"] is None else tuple((s["id"], s["descricao"], s["idTipo"]) for s in r["subTipos"]))
+        for r in ingest.ingest_listing_pages(spark, sf001, f"{tmp_dir}/landing").collect()
+    ]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -196,6 +196,38 @@ def shared_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.where(F.size("codes") > 1)
 
 
+def stale_cache_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cached negative entries (``not_found`` or ``error``) whose provider now
+    answers: the reply logs resolve the same raw key to a point. Entries are never
+    refreshed, so these are the keys worth re-asking."""
+    cache = read_table(spark, base_dir, GEOCODE_CACHE)
+    entries = geo.current_cache_entries(cache).where(F.col("status") != OK)
+    no_cache = cache.limit(0)
+    stored_keys = entries.select(F.col("postcode").alias("key"))
+    answers = geo.resolve_keys_two_hop(
+        stored_keys,
+        no_cache,
+        read_table(spark, base_dir, ADDRESS_REPLIES),
+        read_table(spark, base_dir, PLACE_REPLIES),
+    ).withColumn("provider", F.lit(geo.TWO_HOP)).unionByName(
+        geo.resolve_keys_direct(stored_keys, no_cache, read_table(spark, base_dir, FEATURE_REPLIES)).withColumn(
+            "provider", F.lit(geo.DIRECT)
+        )
+    )
+    return (
+        entries.join(answers.withColumnRenamed("key", "postcode"), ["provider", "postcode"])
+        .where(answers["status"] == OK)
+        .select(
+            "provider",
+            "postcode",
+            entries["status"].alias("cached_status"),
+            entries["cached_at"],
+            answers["lat"],
+            answers["lon"],
+        )
+    )
+
+
 def postcode_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How project postcodes are written, with rows and distinct codes per form."""
     df = projects(spark, base_dir).select(F.col("cep"), postcode_form(F.col("cep")).alias("form"))

@@ -133,3 +133,23 @@ def test_reconcile_never_mixes_pairs(spark):
     assert got["a"][:3] == (1.0, 2.0, "direct") and abs(got["a"][3] - 111.19) < 0.1
     assert got["b"] == (2.0, 2.0, "two_hop", None)
     assert got["c"] == (None, None, None, None)
+
+
+def test_stale_negatives_are_found(spark, tmp_dir):
+    from ledgerlens.plans import geocoding
+
+    spark.createDataFrame(
+        [("direct", "1", None, None, "not_found", 1, T0), ("direct", "2", None, None, "error", 1, T0),
+         ("direct", "3", 5.0, 5.0, "ok", 1, T0), ("two_hop", "4", None, None, "not_found", 1, T0)],
+        CACHE,
+    ).write.parquet(f"{tmp_dir}/geocode_cache.parquet")
+    spark.createDataFrame(
+        [("1", 200, T0, '{"features": [{"geometry": {"coordinates": [1.0, 2.0]}}]}'),
+         ("2", 200, T0, '{"features": []}'),
+         ("3", 200, T0, '{"features": [{"geometry": {"coordinates": [9.0, 9.0]}}]}')],
+        REPLY,
+    ).write.parquet(f"{tmp_dir}/feature_replies.parquet")
+    spark.createDataFrame([("4", 200, T0, '{"erro": true}')], REPLY).write.parquet(f"{tmp_dir}/address_replies.parquet")
+    spark.createDataFrame([], PLACE).write.parquet(f"{tmp_dir}/place_replies.parquet")
+    got = [(r["provider"], r["postcode"], r["cached_status"], r["lat"]) for r in geocoding.stale_cache_negatives(spark, tmp_dir).collect()]
+    assert got == [("direct", "1", "not_found", 2.0)]

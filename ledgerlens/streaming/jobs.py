@@ -50,6 +50,20 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, max_files:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
+def deduplicated_attempts(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
+    """Fetch attempts with an event-time watermark of ``lateness`` and each
+    ``fetch_id`` kept once, so a re-delivered attempt is not counted twice. The
+    deduplication state only spans the watermark, and attempts are promised to be at
+    most that late, so none is dropped. The watermark needs a zoned timestamp; the
+    zone-free ``fetched_at`` is kept as it is."""
+    return (
+        stream.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
+        .withWatermark("_event_time", lateness)
+        .dropDuplicatesWithinWatermark(["fetch_id"])
+        .drop("_event_time")
+    )
+
+
 # ---------------------------------------------------------------- fetch counts
 
 
@@ -71,7 +85,8 @@ def run_fetch_status_counts(spark: SparkSession, source: str, work: str, schema:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(partials)
 
-    _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
+    stream = deduplicated_attempts(file_stream(spark, source, schema))
+    _drain(stream, handle, os.path.join(work, "checkpoint"))
     return fetch_status_counts_result(spark, partials)
 
 
@@ -117,7 +132,8 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("page").parquet(landing)
 
-    _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
+    stream = deduplicated_attempts(file_stream(spark, source, schema))
+    _drain(stream, handle, os.path.join(work, "checkpoint"))
     return landed_pages_result(spark, landing, versions)
 
 
@@ -139,23 +155,34 @@ def run_geocode_cache_updates(
 ) -> DataFrame:
     """Grow the direct geocoder's cache from streamed replies: per batch, each
     postcode's earliest reply becomes an entry unless the cache as grown so far has
-    one; one append per batch to the updates folder, which is never overwritten."""
+    one; one append per batch to the updates folder, which is never overwritten.
+
+    Entries are stored bucketed by a hash of the postcode, and each batch looks up
+    only the buckets of its own postcodes (dynamic partition pruning on the join),
+    so a batch does not rescan everything appended before it."""
     updates = os.path.join(work, "updates")
+    bucket = F.pmod(F.xxhash64(F.col("postcode")), F.lit(KEY_BUCKETS))
     base_keys = cache.where(F.col("provider") == "direct").select("postcode").distinct().transform(materialize)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         outcome, lat, lon = feature_parts(F.col("http_status"), F.col("body"))
         replies = batch.select("postcode", "fetched_at", "http_status", outcome.alias("status"), lat.alias("lat"), lon.alias("lon"))
-        earliest = replies.groupBy("postcode").agg(
-            F.min_by(F.struct("lat", "lon", "status", "fetched_at"), F.struct(F.col("fetched_at"), -F.col("http_status"))).alias("_r")
-        ).select("postcode", "_r.*")
-        known = base_keys
+        earliest = (
+            replies.groupBy("postcode")
+            .agg(
+                F.min_by(F.struct("lat", "lon", "status", "fetched_at"), F.struct(F.col("fetched_at"), -F.col("http_status"))).alias("_r")
+            )
+            .select("postcode", "_r.*")
+            .withColumn("bucket", bucket)
+        )
+        fresh = earliest.join(base_keys, "postcode", "left_anti")
         if path_exists(spark, updates):
-            known = known.unionByName(spark.read.parquet(updates).select("postcode"))
-        fresh = earliest.join(known, "postcode", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        fresh = fresh.transform(materialize)
+            asked = earliest.select("bucket", "postcode")
+            known = spark.read.parquet(updates).select("bucket", "postcode").join(asked, ["bucket", "postcode"], "left_semi")
+            fresh = fresh.join(known, ["bucket", "postcode"], "left_anti")
+        fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).transform(materialize)
         if not fresh.isEmpty():
-            fresh.write.mode("append").parquet(updates)
+            fresh.write.mode("append").partitionBy("bucket").parquet(updates)
 
     _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
     if not path_exists(spark, updates):

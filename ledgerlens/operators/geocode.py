@@ -37,7 +37,6 @@ from ledgerlens.functions.text import strip_ws
 from ledgerlens.session import materialize
 
 TWO_HOP, DIRECT = "two_hop", "direct"
-CACHE_COLUMNS = ("provider", "postcode", "lat", "lon", "status", "batch_id", "cached_at")
 
 
 # ---------------------------------------------------------------- cache

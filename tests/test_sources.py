@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import handle_missing
 from ledgerlens.operators.duplicates import mark_duplicate_groups

@@ -256,6 +256,7 @@ def conflict_values(df: DataFrame, lists: Sequence[str] | None = None) -> DataFr
 
 
 REPORT_TITLE = "Report of Records with Differing List Values"
+_AFTER_ROWS = 2**62  # sorts a column's closing blank line after all of its row lines
 TITLE_RULE = "=" * 42
 BLOCK_RULE = "=" * 50
 
@@ -264,8 +265,9 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
     """The false-duplicate report as ``(line_no, line)``, numbered from 1.
 
     Layout: a title, a rule and a blank line; then per key, in order of its first
-    flagged row, the key, its differing columns and a blank line, each column with
-    one indented line per row, and a closing rule between blank lines. Every line
+    flagged row, the key, its differing columns and a blank line; per differing
+    column its name, one indented line per row and a blank line; the block ends
+    with a rule and a blank line. Every line
     gets a sort key ``(first_row_id, section, column_pos, item)`` and the numbering
     is one distributed running count over that key."""
     spark = df.sparkSession
@@ -298,15 +300,20 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
                     ),
                 ),
                 line(0, 0, 2, F.lit("")),
-                line(2, 0, 0, F.lit("")),
                 line(2, 0, 1, F.lit(BLOCK_RULE)),
                 line(2, 0, 2, F.lit("")),
             )
         ).alias("_l"),
     )
-    column_heads = values.select("first_row_id", "column_pos", "column_name").distinct().select(
+    columns = values.select("first_row_id", "column_pos", "column_name").distinct()
+    column_heads = columns.select(
         "first_row_id",
-        line(1, F.col("column_pos"), -1, F.concat(F.col("column_name"), F.lit(":"))).alias("_l"),
+        F.explode(
+            F.array(
+                line(1, F.col("column_pos"), -1, F.concat(F.col("column_name"), F.lit(":"))),
+                line(1, F.col("column_pos"), _AFTER_ROWS, F.lit("")),
+            )
+        ).alias("_l"),
     )
     row_lines = values.select(
         "first_row_id",

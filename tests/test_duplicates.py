@@ -93,13 +93,23 @@ def test_empty_table_and_no_lists(spark):
 def test_report_layout(table):
     lines = [r["line"] for r in dup.conflict_report_lines(table, LISTS).orderBy("line_no").collect()]
     assert lines[:3] == ["Report of Records with Differing List Values", "=" * 42, ""]
-    assert lines[3:9] == [
+    assert lines[3:19] == [
         "idUnico: B",
         "Differing columns: executores, subTipos",
         "",
         "executores:",
         "  Row 2: [9]",
         "  Row 3: [9]",
+        "  Row 17: [8]",
+        "",
+        "subTipos:",
+        "  Row 2: [1]",
+        "  Row 3: [2]",
+        "  Row 17: [1]",
+        "",
+        "=" * 50,
+        "",
+        "idUnico: C",
     ]
     assert lines.count("=" * 50) == 4
     assert lines[-3:] == ["", "=" * 50, ""]

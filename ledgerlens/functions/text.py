@@ -7,6 +7,7 @@ pandas UDF.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -43,6 +44,29 @@ def _decomposition_table() -> tuple[str, str]:
 _ACCENTED, _BASE = _decomposition_table()
 
 
+@functools.lru_cache(maxsize=1)
+def nfc_sensitive_class() -> str:
+    """A Java regex class matching every character that can make NFC change a
+    string: combining marks, Hangul conjoining jamo, and the code points that NFC
+    maps to another character on their own (derived from Python's Unicode data)."""
+    singles = [
+        code
+        for code in range(0x30000)
+        if not unicodedata.category(chr(code)).startswith("M")
+        and unicodedata.normalize("NFC", chr(code)) != chr(code)
+    ]
+    ranges: list[list[int]] = []
+    for code in singles:
+        if ranges and ranges[-1][1] == code - 1:
+            ranges[-1][1] = code
+        else:
+            ranges.append([code, code])
+    parts = "".join(
+        f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges
+    )
+    return f"[\\p{{M}}\\x{{1100}}-\\x{{11FF}}{parts}]"
+
+
 def is_blank(col: Column) -> Column:
     """True for empty or whitespace-only text, null for null."""
     return col.rlike(BLANK_PATTERN)

@@ -42,3 +42,19 @@ def test_snake_case():
     assert to_snake_case("isModeladaPorBim") == "is_modelada_por_bim"
     assert to_snake_case("row_id") == "row_id"
     assert to_snake_case("situação") == "situacao"
+
+
+def test_typing_composes_decomposed_text(spark):
+    from ledgerlens.operators.clean import type_columns
+
+    decomposed = unicodedata.normalize("NFD", "Ação  Social")
+    df = spark.createDataFrame(
+        [(1, decomposed, " df ", "Ω"), (2, "Plain", "DF", "x")],
+        "row_id bigint, name string, uf string, natureza string",
+    )
+    for c in ("idUnico", "cep", "situacao", "planned_start", "planned_end", "dataCadastro", "qdtEmpregosGerados", "populacaoBeneficiada"):
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    df = df.withColumn("investment", F.lit(None).cast("double")).withColumn("isModeladaPorBim", F.lit(None).cast("boolean"))
+    got = {r["row_id"]: (r["name"], r["uf"], r["natureza"]) for r in type_columns(df).collect()}
+    assert got[1] == ("Ação Social", "DF", "Ω")
+    assert got[2] == ("Plain", "DF", "x")

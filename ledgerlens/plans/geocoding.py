@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.postcode import postcode_form, without_hyphens
 from ledgerlens.functions.parsing import cents_total
+from ledgerlens.functions.geo import haversine_km
 from ledgerlens.functions.replies import OK
 from ledgerlens.functions.text import is_blank
 from ledgerlens.operators import geocode as geo
@@ -228,6 +229,32 @@ def stale_cache_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def cached_key_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postcodes the cache holds under more than one raw form (with and without the
+    hyphen are separate keys), per provider, and whether those entries agree: same
+    status and, when both are points, the distance between them."""
+    entries = geo.current_cache_entries(read_table(spark, base_dir, GEOCODE_CACHE)).withColumn(
+        "code", without_hyphens(F.col("postcode"))
+    )
+    grouped = entries.groupBy("provider", "code").agg(
+        F.array_sort(F.collect_list("postcode")).alias("forms"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
+        F.count(F.lit(1)).cast("long").alias("entries"),
+        F.min_by(F.struct("lat", "lon"), F.col("postcode")).alias("_a"),
+        F.max_by(F.struct("lat", "lon"), F.col("postcode")).alias("_b"),
+    )
+    spread = haversine_km(F.col("_a.lat"), F.col("_a.lon"), F.col("_b.lat"), F.col("_b.lon"))
+    return grouped.where(F.col("entries") > 1).select(
+        "provider",
+        "code",
+        "forms",
+        "statuses",
+        "entries",
+        (F.size("statuses") == 1).alias("same_status"),
+        spread.alias("distance_km"),
+    )
+
+
 def postcode_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How project postcodes are written, with rows and distinct codes per form."""
     df = projects(spark, base_dir).select(F.col("cep"), postcode_form(F.col("cep")).alias("form"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.sources import pages as pg
 from ledgerlens.sources.tables import API_PAGES, projects, read_table
@@ -24,6 +25,15 @@ def page_fetch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.page_fetch_audit(read_table(spark, base_dir, API_PAGES))
 
 
+def page_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing pages with no fetch attempt at all between page 0 and the highest
+    page fetched: holes the download left in the listing."""
+    fetched = read_table(spark, base_dir, API_PAGES).select("page").distinct()
+    top = fetched.agg(F.max("page").alias("_top"))
+    pages = spark.range(0, 1).select(F.explode(F.sequence(F.lit(0), top.select("_top").scalar())).alias("page"))
+    return pages.join(fetched, "page", "left_anti").select(F.col("page").cast("int"))
+
+
 def append_new_records(
     spark: SparkSession, base_dir: str, landing_path: str | None = None
 ) -> DataFrame:

@@ -153,3 +153,27 @@ def test_stale_negatives_are_found(spark, tmp_dir):
     spark.createDataFrame([], PLACE).write.parquet(f"{tmp_dir}/place_replies.parquet")
     got = [(r["provider"], r["postcode"], r["cached_status"], r["lat"]) for r in geocoding.stale_cache_negatives(spark, tmp_dir).collect()]
     assert got == [("direct", "1", "not_found", 2.0)]
+
+
+def test_cached_key_forms(spark, tmp_dir):
+    from ledgerlens.plans import geocoding
+
+    spark.createDataFrame(
+        [("direct", "70000-001", 1.0, 1.0, "ok", 1, T0), ("direct", "70000001", 1.0, 2.0, "ok", 2, T0),
+         ("direct", "70000-002", None, None, "not_found", 1, T0), ("direct", "70000002", 1.0, 1.0, "ok", 1, T0),
+         ("two_hop", "70000-001", 1.0, 1.0, "ok", 1, T0)],
+        CACHE,
+    ).write.parquet(f"{tmp_dir}/geocode_cache.parquet")
+    got = {r["code"]: (list(r["forms"]), r["same_status"], r["distance_km"]) for r in geocoding.cached_key_forms(spark, tmp_dir).collect()}
+    assert set(got) == {"70000001", "70000002"}
+    assert got["70000001"][0] == ["70000-001", "70000001"] and got["70000001"][1] is True
+    assert abs(got["70000001"][2] - 111.18) < 0.1
+    assert got["70000002"][1] is False and got["70000002"][2] is None
+
+
+def test_page_gaps(spark, tmp_dir):
+    from ledgerlens.plans import ingest
+
+    rows = [(i, p, 100, "DF", T0, 200, "{}") for i, p in enumerate([0, 1, 1, 4, 6])]
+    spark.createDataFrame(rows, "fetch_id bigint, page int, page_size int, uf string, fetched_at timestamp_ntz, http_status int, body string").write.parquet(f"{tmp_dir}/api_pages.parquet")
+    assert sorted(r["page"] for r in ingest.page_gap_audit(spark, tmp_dir).collect()) == [2, 3, 5]

@@ -130,7 +130,8 @@ def append_cache_entries(
 
 def latest_reply(replies: DataFrame, key: str) -> DataFrame:
     """Of several replies for one request key, the latest by ``fetched_at``, ties to
-    the larger ``http_status``."""
+    the larger ``http_status``. Classify replies first, so the shuffle carries the
+    extracted fields instead of raw bodies."""
     others = [c for c in replies.columns if c != key]
     return replies.groupBy(key).agg(
         F.max_by(F.struct(*others), F.struct("fetched_at", "http_status")).alias("_r")
@@ -196,10 +197,10 @@ def resolve_keys_two_hop(
     )
     misses = looked.where(F.col("status").isNull()).select("key")
 
-    addr = classify_addresses(latest_reply(addresses, "postcode")).select(
+    addr = latest_reply(classify_addresses(addresses), "postcode").select(
         F.col("postcode").alias("_req"), F.col("outcome").alias("_a_outcome"), "query"
     )
-    place = classify_places(latest_reply(places, "query")).select(
+    place = latest_reply(classify_places(places), "query").select(
         "query", F.col("outcome").alias("_p_outcome"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon")
     )
     walked = (
@@ -231,7 +232,7 @@ def resolve_keys_direct(keys: DataFrame, cache: DataFrame, features: DataFrame)
         "key", "lat", "lon", "status", F.lit(True).alias("from_cache")
     )
     misses = looked.where(F.col("status").isNull()).select("key")
-    feat = classify_features(latest_reply(features, "postcode")).select(
+    feat = latest_reply(classify_features(features), "postcode").select(
         F.col("postcode").alias("key"), F.col("outcome").alias("_f_outcome"), F.col("lat").alias("_flat"), F.col("lon").alias("_flon")
     )
     walked = misses.join(feat, "key", "left")

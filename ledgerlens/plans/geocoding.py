@@ -113,16 +113,16 @@ def classify_feature_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_place_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first search hit of the latest reply for each address query."""
-    latest = geo.latest_reply(read_table(spark, base_dir, PLACE_REPLIES), "query")
-    return geo.classify_places(latest).select(
+    latest = geo.latest_reply(geo.classify_places(read_table(spark, base_dir, PLACE_REPLIES)), "query")
+    return latest.select(
         "query", F.col("hits").cast("int"), "outcome", "lat", "lon"
     )
 
 
 def build_address_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The search text of the second hop for each postcode's latest address reply."""
-    latest = geo.latest_reply(read_table(spark, base_dir, ADDRESS_REPLIES), "postcode")
-    return geo.classify_addresses(latest).select("postcode", "query", "street_missing")
+    latest = geo.latest_reply(geo.classify_addresses(read_table(spark, base_dir, ADDRESS_REPLIES)), "postcode")
+    return latest.select("postcode", "query", "street_missing")
 
 
 def _reconciled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,8 +267,8 @@ def postcode_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def investment_by_town(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projects and planned investment per town, the town from the address reply."""
-    latest = geo.classify_addresses(
-        geo.latest_reply(read_table(spark, base_dir, ADDRESS_REPLIES), "postcode")
+    latest = geo.latest_reply(
+        geo.classify_addresses(read_table(spark, base_dir, ADDRESS_REPLIES)), "postcode"
     ).select(
         F.col("postcode").alias("_req"),
         F.when(~is_blank(F.col("district")), F.col("district")).alias("town"),

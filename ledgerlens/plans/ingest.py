@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources import listing
 from ledgerlens.sources import pages as pg
 from ledgerlens.sources.tables import API_PAGES, projects, read_table
-from ledgerlens.session import scratch_path
+from ledgerlens.session import materialize, scratch_path
 
 
 def ingest_listing_pages(
@@ -20,6 +21,39 @@ def ingest_listing_pages(
     return pg.ingest_listing_pages(read_table(spark, base_dir, API_PAGES), target)
 
 
+def download_listing(
+    spark: SparkSession,
+    url: str,
+    landing_path: str,
+    pages: int = 100,
+    page_size: int = 100,
+    state: str | None = "DF",
+    partitions: int = 4,
+    transport: str = "http",
+) -> DataFrame:
+    """Fetch the listing with the ``listing_pages`` source, land the raw pages and
+    return the records unwrapped from the landed copy. Any page answered with a
+    status other than 200 fails the download before anything is landed; a full
+    last page raises a warning (the page cap may have cut the listing)."""
+    listing.register(spark)
+    fetched = (
+        spark.read.format("listing_pages")
+        .option("url", url)
+        .option("transport", transport)
+        .option("pages", str(pages))
+        .option("pageSize", str(page_size))
+        .option("partitions", str(partitions))
+        .option("state", state or "")
+        .load()
+        .withColumn("fetch_id", F.col("page").cast("long"))
+        .withColumn("fetched_at", F.localtimestamp())
+        .transform(materialize)
+    )
+    pg.check_counting_attempts(fetched)
+    pg.land_pages(fetched, landing_path)
+    return pg.unwrap_records(pg.read_landed(spark, landing_path))
+
+
 def page_fetch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing page: failures, retries, repeated landings and the counting size."""
     return pg.page_fetch_audit(read_table(spark, base_dir, API_PAGES))

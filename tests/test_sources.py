@@ -63,3 +63,18 @@ def test_every_member_of_a_repeated_group_is_marked(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", 1), (4, None, None)], "row_id bigint, k string, v int")
     out = {r["row_id"]: r["in_repeated_group"] for r in mark_duplicate_groups(df, ["k", "v"]).collect()}
     assert out == {1: True, 2: True, 3: False, 4: False}
+
+
+def test_download_lands_and_unwraps(spark, tmp_dir):
+    import warnings
+
+    from ledgerlens.plans import ingest
+
+    source = os.path.join(tmp_dir, "service")
+    os.makedirs(source)
+    _write_pages(source, {0: [{"idUnico": "1"}, {"idUnico": "2"}], 1: [{"idUnico": "3"}]})
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        records = ingest.download_listing(spark, source, f"{tmp_dir}/landing", pages=2, page_size=2, transport="files")
+    assert sorted((r["row_id"], r["idUnico"]) for r in records.collect()) == [(0, "1"), (1, "2"), (2, "3")]
+    assert sorted(d for d in os.listdir(f"{tmp_dir}/landing") if d.startswith("page=")) == ["page=0", "page=1"]

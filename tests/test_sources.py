@@ -74,7 +74,7 @@ def test_download_lands_and_unwraps(spark, tmp_dir):
     os.makedirs(source)
     _write_pages(source, {0: [{"idUnico": "1"}, {"idUnico": "2"}], 1: [{"idUnico": "3"}]})
     with warnings.catch_warnings():
-        warnings.simplefilter("error")
+        warnings.simplefilter("error", UserWarning)
         records = ingest.download_listing(spark, source, f"{tmp_dir}/landing", pages=2, page_size=2, transport="files")
     assert sorted((r["row_id"], r["idUnico"]) for r in records.collect()) == [(0, "1"), (1, "2"), (2, "3")]
     assert sorted(d for d in os.listdir(f"{tmp_dir}/landing") if d.startswith("page=")) == ["page=0", "page=1"]

@@ -203,7 +203,7 @@ def stale_cache_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
     refreshed, so these are the keys worth re-asking."""
     cache = read_table(spark, base_dir, GEOCODE_CACHE)
     entries = geo.current_cache_entries(cache).where(F.col("status") != OK)
-    no_cache = cache.limit(0)
+    no_cache = cache.where(F.lit(False))  # same schema, no entries: ask the replies only
     stored_keys = entries.select(F.col("postcode").alias("key"))
     answers = geo.resolve_keys_two_hop(
         stored_keys,

@@ -113,3 +113,30 @@ def test_ingest_matches_python_json(spark, sf001, tmp_dir):
         for r in ingest.ingest_listing_pages(spark, sf001, f"{tmp_dir}/landing").collect()
     ]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_new_records_match_python(spark, sf001, tmp_dir):
+    import pyarrow.parquet as pq
+
+    from ledgerlens.plans import ingest
+    from ledgerlens.schema import RECORD_FIELDS
+
+    def key(row):
+        return tuple(
+            tuple(tuple(sorted((e if isinstance(e, dict) else e.asDict()).items())) for e in v)
+            if isinstance(v, (list, tuple)) or hasattr(v, "tolist") else v
+            for v in (row[f] for f in RECORD_FIELDS)
+        )
+
+    stored = pq.read_table(os.path.join(sf001, "investment_projects.parquet")).to_pylist()
+    stored_keys = {key(r) for r in stored}
+    records = [r.asDict() for r in ingest.ingest_listing_pages(spark, sf001, f"{tmp_dir}/l1").collect()]
+    want, seen = set(), set()
+    for r in sorted(records, key=lambda r: (r["page"], r["pos"])):
+        k = key(r)
+        if k not in stored_keys and k not in seen:
+            want.add((r["page"], r["pos"]))
+        seen.add(k)
+    got = {(r["page"], r["pos"]) for r in ingest.append_new_records(spark, sf001, f"{tmp_dir}/l2").collect()}
+    assert got == want
+    assert len(want) < len(records)

@@ -113,6 +113,31 @@ def false_duplicate_rows(df: DataFrame, lists: Sequence[str] | None = None) -> D
     )
 
 
+def variant_groups(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+    """Groups of rows with equal scalars that hold more than one list variant:
+    ``(first_row_id, idUnico, rows, variants, lone_variants)``. ``lone_variants``
+    counts variants that occur in one row only, which are the rows flagged as false
+    duplicates; a group whose every variant has a copy has none."""
+    groups = copy_groups(df, lists)
+    return (
+        groups.groupBy("_scalar_sig")
+        .agg(
+            F.min_by(F.col("_first"), F.col("_first")[ROW_ID]).alias("_f"),
+            F.sum("n_full").cast("long").alias("rows"),
+            F.count(F.lit(1)).cast("long").alias("variants"),
+            F.count_if(F.col("n_full") == 1).cast("long").alias("lone_variants"),
+        )
+        .where(F.col("variants") > 1)
+        .select(
+            F.col("_f")[ROW_ID].alias("first_row_id"),
+            F.col("_f")[KEY].alias(KEY),
+            "rows",
+            "variants",
+            "lone_variants",
+        )
+    )
+
+
 def mark_repeats(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Per row: does an earlier row (smaller ``row_id``) have equal scalars, and equal
     scalars and lists?"""

@@ -78,6 +78,16 @@ FROM cells GROUP BY key, column_name
 HAVING count(DISTINCT coalesce(v, 'null')) > 1
 """
 
+DUPLICATE_VARIANT_GROUPS_SQL = f"""
+WITH v AS (
+  SELECT min(row_id) AS first_row, count(*) AS n, {SCALARS_SQL}
+  FROM investment_projects GROUP BY {SCALARS_SQL}, {LISTS_SQL}
+)
+SELECT min(first_row)::BIGINT AS first_row_id, arg_min(idUnico, first_row) AS idUnico, sum(n)::BIGINT AS rows,
+       count(*)::BIGINT AS variants, count(*) FILTER (WHERE n = 1)::BIGINT AS lone_variants
+FROM v GROUP BY {SCALARS_SQL} HAVING count(*) > 1
+"""
+
 MARK_REPEAT_ROWS_SQL = _COUNTS_CTE + """
 SELECT row_id, row_id <> first_scalar AS scalar_repeat, row_id <> first_full AS full_repeat FROM c
 """
@@ -144,6 +154,12 @@ def conflict_report_lines(
     return lines
 
 
+def duplicate_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of scalar copies that differ in their lists, with how many variants
+    they hold and how many of those occur once."""
+    return dup.variant_groups(projects(spark, base_dir))
+
+
 def mark_repeat_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flags on each record that repeats an earlier one."""
     return dup.mark_repeats(projects(spark, base_dir))

@@ -115,3 +115,8 @@ def test_report_layout(table):
     assert lines[-3:] == ["", "=" * 50, ""]
     numbers = [r["line_no"] for r in dup.conflict_report_lines(table, LISTS).collect()]
     assert sorted(numbers) == list(range(1, len(numbers) + 1))
+
+
+def test_variant_groups(table):
+    got = {r["idUnico"]: (r["first_row_id"], r["rows"], r["variants"], r["lone_variants"]) for r in dup.variant_groups(table, LISTS).collect()}
+    assert got == {"B": (2, 2, 2, 2), "C": (4, 3, 2, 1), "D": (7, 4, 2, 0), "E": (11, 2, 2, 2), "F": (13, 2, 2, 2), None: (18, 2, 2, 2)}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import flexible_date
 from ledgerlens.schema import LIST_COLUMNS, ROW_ID
+from ledgerlens.session import materialize
 
 
 def attribute_features(df: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def attribute_features(df: DataFrame) -> DataFrame:
 def embedding_map(df: DataFrame, seed_columns=None) -> DataFrame:
     """``(row_id, x, y)``: the first two principal components of the records'
     standardised attribute vectors."""
-    feats = attribute_features(df)
+    feats = attribute_features(df).transform(materialize)
+    if feats.isEmpty():
+        return df.sparkSession.createDataFrame([], f"{ROW_ID} bigint, x double, y double")
     numeric = [c for c in feats.columns if c.startswith("_") and c not in ("_status", "_kind")]
     pipeline = Pipeline(
         stages=[

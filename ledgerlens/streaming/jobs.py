@@ -23,6 +23,10 @@ from ledgerlens.sources import pages as pg
 from ledgerlens.session import materialize
 
 KEY_BUCKETS = 64
+PARTIALS_DDL = "window_start timestamp_ntz, http_status int, page int, attempts bigint, batch_id int"
+VERSIONS_DDL = "page int, fetch_id bigint, fetched_at timestamp_ntz, body_hash string, batch_id int"
+LANDED_DDL = "body_hash string, page_size int, body string, page int"
+STATES_DDL = "key string, flagged_rows bigint, first_row_id bigint, batch_id int"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -91,9 +95,7 @@ def run_fetch_status_counts(spark: SparkSession, source: str, work: str, schema:
 
 
 def fetch_status_counts_result(spark: SparkSession, partials: str) -> DataFrame:
-    if not path_exists(spark, partials):
-        return spark.createDataFrame([], "window_start timestamp_ntz, http_status int, attempts bigint, pages bigint")
-    folded = spark.read.parquet(partials)
+    folded = spark.read.schema(PARTIALS_DDL).parquet(partials) if path_exists(spark, partials) else spark.createDataFrame([], PARTIALS_DDL)
     per_page = folded.groupBy("window_start", "http_status", "page").agg(F.sum("attempts").alias("attempts"))
     return per_page.groupBy("window_start", "http_status").agg(
         F.sum("attempts").cast("long").alias("attempts"), F.count(F.lit(1)).cast("long").alias("pages")
@@ -137,13 +139,19 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
     return landed_pages_result(spark, landing, versions)
 
 
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(ddl).parquet(path)
+    return spark.createDataFrame([], ddl)
+
+
 def landed_pages_result(spark: SparkSession, landing: str, versions: str) -> DataFrame:
     latest = (
-        spark.read.parquet(versions)
+        _read(spark, versions, VERSIONS_DDL)
         .groupBy("page")
         .agg(F.max_by(F.col("body_hash"), F.struct("fetched_at", "fetch_id")).alias("body_hash"))
     )
-    bodies = spark.read.parquet(landing).select("page", "body_hash", "page_size", "body")
+    bodies = _read(spark, landing, LANDED_DDL).select("page", "body_hash", "page_size", "body")
     return pg.unwrap_records(bodies.join(latest, ["page", "body_hash"], "left_semi"))
 
 
@@ -206,6 +214,8 @@ def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema
     bucket = F.pmod(F.xxhash64(F.col(KEY)), F.lit(KEY_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
         batch.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket", "batch_id"
@@ -235,7 +245,7 @@ def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema
 
 
 def false_duplicate_keys_result(spark: SparkSession, states: str) -> DataFrame:
-    logged = spark.read.parquet(states)
+    logged = _read(spark, states, STATES_DDL)
     current = logged.groupBy("key").agg(
         F.max_by(F.struct("flagged_rows", "first_row_id"), F.col("batch_id")).alias("_s")
     ).select("key", "_s.*")

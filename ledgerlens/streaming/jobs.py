@@ -121,9 +121,14 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
         good.select("page", "fetch_id", "fetched_at", "body_hash").withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(versions)
-        first_copies = good.groupBy("page", "body_hash").agg(
-            F.min_by(F.struct("page_size", "body"), F.struct("fetched_at", "fetch_id")).alias("_a")
-        ).select("page", "body_hash", "_a.*")
+        # The first attempt per (page, body) is chosen on ids alone, so bodies do not
+        # go through the aggregation's shuffle.
+        first_ids = good.groupBy("page", "body_hash").agg(
+            F.min_by(F.col("fetch_id"), F.struct("fetched_at", "fetch_id")).alias("fetch_id")
+        )
+        first_copies = good.join(first_ids, ["page", "body_hash", "fetch_id"], "left_semi").select(
+            "page", "body_hash", "page_size", "body"
+        )
         if path_exists(spark, landing):
             # Joining on the partition column lets dynamic partition pruning read
             # only the pages this batch touches.

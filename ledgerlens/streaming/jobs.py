@@ -20,6 +20,7 @@ from ledgerlens.functions.replies import feature_parts
 from ledgerlens.operators.duplicates import false_duplicate_rows
 from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.sources import pages as pg
+from ledgerlens.sources.tables import path_exists
 from ledgerlens.session import materialize
 
 KEY_BUCKETS = 64
@@ -29,14 +30,6 @@ LANDED_DDL = "body_hash string, page_size int, body string, page int"
 STATES_DDL = "key string, flagged_rows bigint, first_row_id bigint, batch_id int"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _drain(stream: DataFrame, handler, checkpoint: str, max_files: int = 1) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)

@@ -140,3 +140,12 @@ def test_new_records_match_python(spark, sf001, tmp_dir):
     got = {(r["page"], r["pos"]) for r in ingest.append_new_records(spark, sf001, f"{tmp_dir}/l2").collect()}
     assert got == want
     assert len(want) < len(records)
+
+
+def test_block_layout_rerun_replaces_only_landed_pages(spark, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    first = [(i, p, 2, "DF", T0, 200, _body([_record(p)])) for i, p in enumerate([0, 1, 2, 5])]
+    pg.ingest_listing_pages(_pages(spark, first), landing, block_size=4)
+    assert sorted(d for d in os.listdir(landing) if d.startswith("page_block=")) == ["page_block=0", "page_block=1"]
+    again = pg.ingest_listing_pages(_pages(spark, [(9, 1, 2, "DF", T0, 200, _body([_record(7)]))]), landing, block_size=4)
+    assert sorted((r["page"], r["idUnico"]) for r in again.collect()) == [(0, "0.53-00"), (1, "7.53-00"), (2, "2.53-00"), (5, "5.53-00")]

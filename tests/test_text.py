@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import fold, is_blank, to_snake_case
 
-ALPHABET = st.sampled_from(list("aAeEçÇãÃéÉíÍóÓôÔüÜ ") + ["\t", " ", " ", "é", "Ã", "x", "Z", "1", ".", "-"])
+ALPHABET = st.sampled_from(list("aAeEçÇãÃéÉíÍóÓôÔüÜйÅὰ ") + ["\t", " ", " ", "é", "Ã", "x", "Z", "1", ".", "-"])
 
 
 def _python_fold(text):

@@ -31,3 +31,47 @@ def status_changes(df: DataFrame) -> DataFrame:
         F.col("situacao").alias("to_status"),
         F.col("_ts").alias("changed_at"),
     )
+
+
+def subtype_reassignments(df: DataFrame) -> DataFrame:
+    """Per project id and subtype (id and description), consecutive registrations
+    listing that subtype (ordered as in ``status_changes``) whose parent types
+    differ. A record's parent types of a subtype are the sorted distinct ``idTipo``
+    of its elements with that id and description; a null parent is a value."""
+
+    def same(e, s):
+        return e["id"].eqNullSafe(s["id"]) & e["descricao"].eqNullSafe(s["descricao"])
+
+    # Built inside each record, so no shuffle is needed to form a record's parents.
+    subtypes = F.array_distinct(F.transform("subTipos", lambda e: F.struct(e["id"].alias("id"), e["descricao"].alias("descricao"))))
+    per_subtype = F.transform(
+        subtypes,
+        lambda s: F.struct(
+            s["id"].alias("subtype_id"),
+            s["descricao"].alias("subtype_description"),
+            F.array_sort(F.array_distinct(F.transform(F.filter("subTipos", lambda e: same(e, s)), lambda e: e["idTipo"]))).alias("parents"),
+        ),
+    )
+    rows = (
+        df.where(F.col(KEY).isNotNull())
+        .select(KEY, ROW_ID, iso_timestamp(F.col("dataCadastro")).alias("_ts"), F.explode(per_subtype).alias("_s"))
+        .select(
+            F.struct(F.col(KEY), F.col("_s.subtype_id"), F.col("_s.subtype_description")).alias("_grp"),
+            ROW_ID,
+            "_ts",
+            F.col("_ts").isNull().alias("_late"),
+            "_s.parents",
+        )
+    )
+    paired = previous_in_group(rows, "_grp", ["_late", "_ts", ROW_ID], [ROW_ID, "parents"])
+    changed = paired.where(F.col("has_prev") & ~F.col("parents").eqNullSafe(F.col("prev_parents")))
+    return changed.select(
+        F.col(f"_grp.{KEY}").alias("key"),
+        F.col("_grp.subtype_id").alias("subtype_id"),
+        F.col("_grp.subtype_description").alias("subtype_description"),
+        F.col(f"prev_{ROW_ID}").alias("from_row_id"),
+        F.col(ROW_ID).alias("to_row_id"),
+        F.col("prev_parents").alias("from_parent_types"),
+        F.col("parents").alias("to_parent_types"),
+        F.col("_ts").alias("changed_at"),
+    )

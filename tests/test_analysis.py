@@ -176,6 +176,39 @@ def test_status_changes_match_pandas(spark, sf001):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subtype_reassignments_match_python(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    df = _projects(base)
+    df = df[df.idUnico.notna()].copy()
+    ok = df.dataCadastro.fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?")
+    df["ts"] = pd.to_datetime(df.dataCadastro.where(ok), errors="coerce", format="ISO8601")
+    df["late"] = df.ts.isna()
+    df = df.sort_values(["idUnico", "late", "ts", "row_id"])
+    history = defaultdict(list)
+    for r in df.itertuples():
+        parents = defaultdict(set)
+        for e in r.subTipos if r.subTipos is not None else []:
+            e = e or {"id": None, "descricao": None, "idTipo": None}
+            parents[(e["id"], e["descricao"])].add(e["idTipo"])
+        for sub, types in parents.items():
+            ordered = tuple(sorted(t for t in types if t is not None)) + ((None,) if None in types else ())
+            history[(r.idUnico, *sub)].append((r.row_id, ordered))
+    want = set()
+    for (key, sid, desc), seq in history.items():
+        for (prev_row, prev), (row, cur) in zip(seq, seq[1:]):
+            if prev != cur:
+                want.add((key, sid, desc, prev_row, row, prev, cur))
+    got = {
+        (r["key"], r["subtype_id"], r["subtype_description"], r["from_row_id"], r["to_row_id"],
+         tuple(r["from_parent_types"]), tuple(r["to_parent_types"]))
+        for r in analysis.subtype_reassignments(spark, base).collect()
+    }
+    assert got == want
+    if folder == "sf001":
+        assert want
+
+
 def test_approximations_within_bounds(spark, sf001):
     df = _projects(sf001)
     inv = np.sort(df.investment.dropna().to_numpy())

@@ -209,6 +209,42 @@ def test_subtype_reassignments_match_python(spark, request, folder):
         assert want
 
 
+def test_subtype_reassignments_on_odd_rows(spark):
+    from ledgerlens.operators.history import subtype_reassignments
+
+    schema = "idUnico string, row_id bigint, dataCadastro string, subTipos array<struct<id:bigint,descricao:string,idTipo:bigint>>"
+    rows = [
+        # a: parent 1, then the same subtype listed twice (parents 1 and 2), then an
+        # unparsable time (ordered last) back to parent 1 alone.
+        ("a", 1, "2020-01-01T00:00:00", [(10, "Obra", 1)]),
+        ("a", 2, "2020-02-01T00:00:00", [(10, "Obra", 2), (10, "Obra", 1)]),
+        ("a", 3, "not a time", [(10, "Obra", 1)]),
+        # a: a record without the subtype does not break the chain of those with it.
+        ("a", 4, "2020-01-15T00:00:00", [(11, "Outra", 5)]),
+        ("a", 5, "2020-01-20T00:00:00", None),
+        # b: a null parent is a value of its own; a null element is a subtype with null id.
+        ("b", 6, "2021-01-01T00:00:00", [(20, "X", None), None]),
+        ("b", 7, "2021-01-02T00:00:00", [(20, "X", 3), None]),
+        ("b", 8, "2021-01-03T00:00:00", [(20, "X", 3), (None, None, 4)]),
+        # same id, different description: a different subtype.
+        ("b", 9, "2021-01-04T00:00:00", [(20, "Y", 9)]),
+        # null key: never paired.
+        (None, 10, "2020-01-01T00:00:00", [(10, "Obra", 7)]),
+        (None, 11, "2020-01-02T00:00:00", [(10, "Obra", 8)]),
+    ]
+    got = {
+        (r["key"], r["subtype_id"], r["subtype_description"], r["from_row_id"], r["to_row_id"],
+         tuple(r["from_parent_types"]), tuple(r["to_parent_types"]))
+        for r in subtype_reassignments(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert got == {
+        ("a", 10, "Obra", 1, 2, (1,), (1, 2)),
+        ("a", 10, "Obra", 2, 3, (1, 2), (1,)),
+        ("b", 20, "X", 6, 7, (None,), (3,)),
+        ("b", None, None, 7, 8, (None,), (4,)),
+    }
+
+
 def test_approximations_within_bounds(spark, sf001):
     df = _projects(sf001)
     inv = np.sort(df.investment.dropna().to_numpy())

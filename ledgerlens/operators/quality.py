@@ -119,6 +119,29 @@ def zero_duration_investments(
     ).select(ROW_ID, KEY, "investment", start.alias("planned_start"))
 
 
+def funding_investment_gaps(df: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Records whose funding sources do not add up to the planned investment.
+
+    The funded total sums the sources' amounts in list order, skipping null and NaN
+    amounts; a record is kept when it has a planned investment, at least one amount,
+    and the two differ by more than ``tolerance`` (half a cent by default). ``gap``
+    is funded total minus investment. Computed inside each row: no shuffle."""
+    amounts = F.transform(
+        F.filter("fontesDeRecurso", lambda x: x["amount"].isNotNull() & ~F.isnan(x["amount"])), lambda x: x["amount"]
+    )
+    investment = F.when(~F.isnan("investment"), F.col("investment"))
+    rows = df.select(
+        ROW_ID,
+        KEY,
+        investment.alias("investment"),
+        F.aggregate(amounts, F.lit(0.0), lambda acc, x: acc + x).alias("funded_total"),
+        F.size(amounts).cast("long").alias("sources"),
+    ).withColumn("gap", F.col("funded_total") - F.col("investment"))
+    return rows.where(
+        F.col("investment").isNotNull() & (F.col("sources") > 0) & (F.abs("gap") > F.lit(tolerance))
+    ).withColumn("direction", F.when(F.col("gap") > 0, F.lit("over")).otherwise(F.lit("under")))
+
+
 def subtype_parent_conflicts(df: DataFrame) -> DataFrame:
     """Subtypes (id and description) found under more than one parent type."""
     elements = df.select(ROW_ID, F.explode("subTipos").alias("_e")).select(

@@ -39,6 +39,11 @@ def zero_duration_investments(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.zero_duration_investments(projects(spark, base_dir))
 
 
+def funding_investment_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose funding sources sum to more or less than the planned investment."""
+    return quality.funding_investment_gaps(projects(spark, base_dir))
+
+
 def subtype_parent_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subtypes found under more than one parent type."""
     return quality.subtype_parent_conflicts(projects(spark, base_dir))
@@ -100,6 +105,23 @@ ZERO_DURATION_INVESTMENTS_SQL = (
     + _DATE.format(c="planned_start") + " = " + _DATE.format(c="planned_end")
 )
 
+FUNDING_INVESTMENT_GAPS_SQL = """
+WITH f AS (
+    SELECT row_id, idUnico, CASE WHEN NOT isnan(investment) THEN investment END AS investment,
+           [x.amount FOR x IN fontesDeRecurso IF x.amount IS NOT NULL AND NOT isnan(x.amount)] AS amounts
+    FROM investment_projects
+), t AS (
+    SELECT row_id, idUnico, investment,
+           list_reduce(list_prepend(0.0::DOUBLE, amounts), lambda acc, x: acc + x) AS funded_total,
+           len(amounts)::BIGINT AS sources
+    FROM f
+)
+SELECT row_id, idUnico, investment, funded_total, sources, funded_total - investment AS gap,
+       CASE WHEN funded_total - investment > 0 THEN 'over' ELSE 'under' END AS direction
+FROM t
+WHERE investment IS NOT NULL AND sources > 0 AND abs(funded_total - investment) > 0.005
+"""
+
 SUBTYPE_PARENT_CONFLICTS_SQL = """
 WITH e AS (SELECT row_id, unnest(subTipos) AS s FROM investment_projects)
 SELECT s.id AS subtype_id, s.descricao AS description, list_sort(list_distinct(list(s.idTipo))) AS parents,

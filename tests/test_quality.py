@@ -95,3 +95,32 @@ def test_findings_one_row_per_broken_rule(spark):
     df = _table(spark, [{"name": "11.222.3333.4A55.0001", "cep": " "}, {}])
     rows = sorted((r["row_id"], r["rule"], r["column_name"]) for r in q.quality_findings(df).collect())
     assert rows == [(0, "blank", "cep"), (0, "code_like_name", "name")]
+
+
+def test_funding_investment_gaps_on_odd_rows(spark):
+    from ledgerlens.operators.quality import funding_investment_gaps
+
+    schema = "row_id bigint, idUnico string, investment double, fontesDeRecurso array<struct<origin:string,amount:double>>"
+    nan = float("nan")
+    rows = [
+        (1, "a", 100.0, [("Federal", 60.0), ("Estadual", 40.0)]),  # adds up
+        (2, "b", 100.0, [("Federal", 60.0), ("Estadual", 39.99)]),  # one cent short
+        (3, "c", 100.0, [("Federal", 150.0)]),  # over
+        (4, "d", 100.0, [("Federal", None), ("Estadual", nan), ("Privado", 100.0)]),  # missing amounts skipped
+        (5, "e", 100.0, [("Federal", None)]),  # no amount at all
+        (6, "f", 100.0, []),
+        (7, "g", 100.0, None),
+        (8, "h", None, [("Federal", 5.0)]),  # no planned investment
+        (9, "i", nan, [("Federal", 5.0)]),
+        (10, None, 0.0, [("Federal", 0.0), ("Federal", 1.0)]),  # null id is kept
+        (11, "k", 100.0, [None, ("Federal", 100.004)]),  # null element; within half a cent
+    ]
+    got = {
+        (r["row_id"], round(r["funded_total"], 6), r["sources"], r["direction"]): round(r["gap"], 6)
+        for r in funding_investment_gaps(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert got == {
+        (2, 99.99, 2, "under"): -0.01,
+        (3, 150.0, 1, "over"): 50.0,
+        (10, 1.0, 2, "over"): 1.0,
+    }

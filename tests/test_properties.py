@@ -1,5 +1,5 @@
-"""Properties of the duplicate operators on random small tables with nulls,
-repeats and empty lists."""
+"""Properties of the duplicate operators and the funding-gap check on random small
+tables with nulls, NaN, repeats and empty lists."""
 
 from __future__ import annotations
 
@@ -69,3 +69,41 @@ def test_false_duplicates_match_definition(spark, rows):
     full = [(r[0], r[1], None if r[2] is None else tuple(r[2])) for r in rows]
     want = {i for i in range(len(rows)) if keys.count(keys[i]) > 1 and full.count(full[i]) == 1}
     assert {r["row_id"] for r in dup.false_duplicate_rows(df, LISTS).collect()} == want
+
+
+funding_strategy = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 10.0, 99.99, 100.0])),
+        st.one_of(
+            st.none(),
+            st.lists(
+                st.one_of(st.none(), st.tuples(st.just("Federal"), st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 0.01, 40.0, 60.0, 99.99])))),
+                max_size=3,
+            ),
+        ),
+    ),
+    max_size=12,
+)
+
+
+@PROFILE
+@given(funding_strategy)
+def test_funding_gaps_equal_python(spark, rows):
+    import math
+
+    from ledgerlens.operators.quality import funding_investment_gaps
+
+    schema = "row_id bigint, idUnico string, investment double, fontesDeRecurso array<struct<origin:string,amount:double>>"
+    df = spark.createDataFrame([(i, "k", inv, src) for i, (inv, src) in enumerate(rows)], schema)
+    want = set()
+    for i, (inv, src) in enumerate(rows):
+        amounts = [e[1] for e in src or [] if e is not None and e[1] is not None and not math.isnan(e[1])]
+        if inv is None or math.isnan(inv) or not amounts:
+            continue
+        total = 0.0
+        for a in amounts:
+            total += a
+        if abs(total - inv) > 0.005:
+            want.add((i, total, len(amounts), "over" if total > inv else "under"))
+    got = {(r["row_id"], r["funded_total"], r["sources"], r["direction"]) for r in funding_investment_gaps(df).collect()}
+    assert got == want

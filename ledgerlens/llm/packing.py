@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import Scratch
-from ledgerlens.llm.tokens import WordEncoder
+from ledgerlens.llm.tokens import word_encoder
 
 END_ID = 0
 #: Leftover windows that one merging task takes on average.
@@ -64,7 +64,7 @@ def _pack_partition(tokenizer: str, size: int, windows: int, keep_ids: bool):
     keep their token ids for the merge."""
 
     def run(batches):
-        encode, rows = WordEncoder(tokenizer), _Rows(keep_ids)
+        encode, rows = word_encoder(tokenizer), _Rows(keep_ids)
         number = TaskContext.get().partitionId() << 32
         room: list[tuple[int, int]] = []  # (free tokens, window), ascending
         content: dict[int, list] = {}

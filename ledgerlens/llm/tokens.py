@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -21,7 +23,8 @@ class WordEncoder:
     is the sequence of its pieces between spaces, and each distinct piece is encoded once.
     Texts with such inner spaces, or with the text of a special token, are encoded whole."""
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 250_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
         self.tokenizer = Tokenizer.from_file(path)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [t.content for t in added]
@@ -57,3 +60,9 @@ class WordEncoder:
                     new.append(p)
         encoded = self.tokenizer.encode_batch_fast([f" {p}" for p in new], add_special_tokens=False)
         self.known.update((p, pack(f"<{len(ids := e.ids)}I", *ids)) for p, e in zip(new, encoded))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, whose memory serves all tasks that run in it."""
+    return WordEncoder(path)

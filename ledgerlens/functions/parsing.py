@@ -29,7 +29,7 @@ def flexible_date(col: Column) -> Column:
 def iso_timestamp(col: Column) -> Column:
     """ISO date-time with optional fraction of a second, as TIMESTAMP_NTZ."""
     return F.when(
-        col.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"),
+        col.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"),
         col.try_cast("timestamp_ntz"),
     )
 
@@ -52,8 +52,9 @@ def money(col: Column) -> Column:
 
 
 def cents_total(col: Column) -> Column:
-    """Sum of non-null amounts rounded to cents, 0 when none."""
-    return F.coalesce(F.round(F.sum(col), 2).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    """Sum of non-null amounts rounded to cents, 0 when none. Decimals add up exactly in
+    any order and number; sums of floating-point numbers drift."""
+    return F.coalesce(F.round(F.sum(col.try_cast("decimal(28,6)")), 2).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
 
 
 def date_diff_days(end: Column, start: Column) -> Column:

@@ -17,7 +17,7 @@ def without_hyphens(col: Column) -> Column:
 def eight_digit_code(col: Column) -> Column:
     """'-' and '.' removed; kept only when exactly eight digits remain."""
     digits = F.regexp_replace(col, r"[-.]", "")
-    return F.when(digits.rlike(r"^[0-9]{8}$"), digits)
+    return F.when(digits.rlike(r"^[0-9]{8}\z"), digits)
 
 
 def postcode_form(col: Column) -> Column:
@@ -25,7 +25,7 @@ def postcode_form(col: Column) -> Column:
     return (
         F.when(col.isNull(), F.lit("null"))
         .when(is_blank(col), F.lit("blank"))
-        .when(col.rlike(r"^[0-9]{5}-[0-9]{3}$"), F.lit("hyphenated"))
-        .when(col.rlike(r"^[0-9]{8}$"), F.lit("plain"))
+        .when(col.rlike(r"^[0-9]{5}-[0-9]{3}\z"), F.lit("hyphenated"))
+        .when(col.rlike(r"^[0-9]{8}\z"), F.lit("plain"))
         .otherwise(F.lit("other"))
     )

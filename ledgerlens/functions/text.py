@@ -25,10 +25,10 @@ ASCII_WHITESPACE = r"[ \t\n\r\f\x{0B}]"
 
 def _decomposition_table() -> tuple[str, str]:
     """Precomposed characters and the single character that canonical decomposition
-    leaves once combining marks are dropped, for every code point up to U+2FFF and
+    leaves once combining marks are dropped, for every code point up to U+30FF and
     the compatibility blocks U+F900-U+FB4F (derived from Python's Unicode data)."""
     src, dst = [], []
-    for block in ((0x00C0, 0x3000), (0xF900, 0xFB50)):
+    for block in ((0x00C0, 0x3100), (0xF900, 0xFB50)):
         for code in range(*block):
             ch = chr(code)
             base = "".join(

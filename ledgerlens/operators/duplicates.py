@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ledgerlens.schema import KEY, LIST_COLUMNS, ROW_ID, scalar_columns
+from ledgerlens.schema import KEY, LIST_COLUMNS, ROW_ID, array_columns, scalar_columns
 from ledgerlens.operators.ordered import running_before
 from ledgerlens.session import materialize
 
@@ -57,8 +57,9 @@ def value_json(col: Column) -> Column:
 
 
 def list_columns_of(df: DataFrame, lists: Sequence[str] | None = None) -> list[str]:
-    present = set(df.columns)
-    return [c for c in (lists or LIST_COLUMNS) if c in present]
+    """The given list columns that exist, by default all that the schema declares."""
+    present = array_columns(df)
+    return [c for c in (lists or dict.fromkeys([*LIST_COLUMNS, *present])) if c in present]
 
 
 def with_signatures(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
@@ -113,6 +114,13 @@ def false_duplicate_rows(df: DataFrame, lists: Sequence[str] | None = None) -> D
     )
 
 
+def false_duplicate_summary(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+    """One row: how many rows are false duplicates, and how many project ids they concern."""
+    return false_duplicate_rows(df, lists).agg(
+        F.count(F.lit(1)).alias("flagged_rows"), F.count_distinct(KEY).alias("flagged_ids")
+    )
+
+
 def variant_groups(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Groups of rows with equal scalars that hold more than one list variant:
     ``(first_row_id, idUnico, rows, variants, lone_variants)``. ``lone_variants``

@@ -125,6 +125,11 @@ def false_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return dup.false_duplicate_rows(projects(spark, base_dir))
 
 
+def false_duplicate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many records are false duplicates, and how many project ids they concern."""
+    return dup.false_duplicate_summary(projects(spark, base_dir))
+
+
 def flagged_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Project ids holding false duplicates, with counts and first flagged row."""
     return dup.flagged_keys(projects(spark, base_dir))

@@ -3,6 +3,8 @@ coverage, over the register's reply logs and cache table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ledgerlens.functions.replies import OK
 from ledgerlens.functions.text import is_blank
 from ledgerlens.operators import geocode as geo
 from ledgerlens.schema import KEY, ROW_ID
+from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.tables import (
     ADDRESS_REPLIES,
     FEATURE_REPLIES,
@@ -20,6 +23,7 @@ from ledgerlens.sources.tables import (
     PLACE_REPLIES,
     projects,
     read_table,
+    with_appended,
 )
 
 
@@ -27,21 +31,21 @@ def _keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return projects(spark, base_dir).select(F.col("cep").alias("key"))
 
 
-def two_hop_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+def two_hop_keys(spark: SparkSession, base_dir: str, cache: DataFrame | None = None) -> DataFrame:
     """Per distinct raw postcode of the projects, the two-hop answer."""
     return geo.resolve_keys_two_hop(
         _keys(spark, base_dir),
-        read_table(spark, base_dir, GEOCODE_CACHE),
+        cache if cache is not None else read_table(spark, base_dir, GEOCODE_CACHE),
         read_table(spark, base_dir, ADDRESS_REPLIES),
         read_table(spark, base_dir, PLACE_REPLIES),
     )
 
 
-def direct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+def direct_keys(spark: SparkSession, base_dir: str, cache: DataFrame | None = None) -> DataFrame:
     """Per distinct raw postcode of the projects, the direct geocoder's answer."""
     return geo.resolve_keys_direct(
         _keys(spark, base_dir),
-        read_table(spark, base_dir, GEOCODE_CACHE),
+        cache if cache is not None else read_table(spark, base_dir, GEOCODE_CACHE),
         read_table(spark, base_dir, FEATURE_REPLIES),
     )
 
@@ -53,14 +57,34 @@ def _per_row(spark: SparkSession, base_dir: str, resolved: DataFrame) -> DataFra
     )
 
 
-def geocode_postcodes_two_hop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coordinates of every project record through the address-then-search pair."""
-    return _per_row(spark, base_dir, two_hop_keys(spark, base_dir))
-
-
-def geocode_postcodes_direct(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coordinates of every project record through the direct geocoder."""
-    return _per_row(spark, base_dir, direct_keys(spark, base_dir))
+def _resolve_and_cache(
+    spark: SparkSession,
+    base_dir: str,
+    resolve: Callable[[SparkSession, str, DataFrame], DataFrame],
+    provider: str,
+    cache_errors: bool,
+    cache_path: str | None,
+) -> DataFrame:
+    """Every project record's answer, after the new ones were appended to the cache."""
+    target = cache_path or scratch_path(spark, "appended-geocode-cache")
+    cache = with_appended(read_table(spark, base_dir, GEOCODE_CACHE), target)
+    resolved = resolve(spark, base_dir, cache).transform(materialize)
+    batch = cache.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
+    geo.append_cache_entries(geo.new_cache_entries(resolved, provider, cache_errors), cache, target, batch)
+    return _per_row(spark, base_dir, resolved)
+
+
+def geocode_postcodes_two_hop(spark: SparkSession, base_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Coordinates of every project record through the address-then-search pair. New
+    results, failures aside, are appended under ``cache_path``, which counts as part of
+    the cache, so a rerun finds them there. Without a path they go to a fresh folder."""
+    return _resolve_and_cache(spark, base_dir, two_hop_keys, geo.TWO_HOP, False, cache_path)
+
+
+def geocode_postcodes_direct(spark: SparkSession, base_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Coordinates of every project record through the direct geocoder. New results,
+    failures too, are cached like those of the address-then-search pair."""
+    return _resolve_and_cache(spark, base_dir, direct_keys, geo.DIRECT, True, cache_path)
 
 
 def current_cache_entries(spark: SparkSession, base_dir: str) -> DataFrame:

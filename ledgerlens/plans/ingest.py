@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources import listing
 from ledgerlens.sources import pages as pg
-from ledgerlens.sources.tables import API_PAGES, projects, read_table
+from ledgerlens.sources.tables import API_PAGES, projects, read_table, with_appended
 from ledgerlens.session import materialize, scratch_path
 
 
@@ -69,11 +69,16 @@ def page_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_new_records(
-    spark: SparkSession, base_dir: str, landing_path: str | None = None
+    spark: SparkSession, base_dir: str, landing_path: str | None = None, stored_path: str | None = None
 ) -> DataFrame:
-    """Newly downloaded records that the stored project table does not hold yet."""
-    records = ingest_listing_pages(spark, base_dir, landing_path)
-    return pg.new_records(records, projects(spark, base_dir))
+    """Newly downloaded records that the stored project table does not hold yet. They
+    are appended under ``stored_path``, which counts as part of that table, so a rerun
+    with the same pages appends nothing. Without a path they go to a fresh folder."""
+    target = stored_path or scratch_path(spark, "appended-projects")
+    stored = with_appended(projects(spark, base_dir), target)
+    new = pg.new_records(ingest_listing_pages(spark, base_dir, landing_path), stored).transform(materialize)
+    pg.append_records(new, stored, target)
+    return new
 
 
 # ---------------------------------------------------------------- reference SQL

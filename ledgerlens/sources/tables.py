@@ -33,3 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def with_appended(table: DataFrame, path: str) -> DataFrame:
+    """``table`` together with the rows appended to it under ``path``, if any."""
+    spark = table.sparkSession
+    if not path_exists(spark, path):
+        return table
+    return table.unionByName(spark.read.schema(table.schema).parquet(path))

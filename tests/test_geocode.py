@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import geocode as geo
@@ -177,3 +178,22 @@ def test_page_gaps(spark, tmp_dir):
     rows = [(i, p, 100, "DF", T0, 200, "{}") for i, p in enumerate([0, 1, 1, 4, 6])]
     spark.createDataFrame(rows, "fetch_id bigint, page int, page_size int, uf string, fetched_at timestamp_ntz, http_status int, body string").write.parquet(f"{tmp_dir}/api_pages.parquet")
     assert sorted(r["page"] for r in ingest.page_gap_audit(spark, tmp_dir).collect()) == [2, 3, 5]
+
+
+@pytest.mark.parametrize("job,cached", [("two_hop", {"ok", "not_found"}), ("direct", {"ok", "not_found", "error"})])
+def test_new_results_are_cached_once(spark, sf001, tmp_dir, job, cached):
+    from ledgerlens.plans import geocoding
+
+    geocode = getattr(geocoding, f"geocode_postcodes_{job}")
+    path = f"{tmp_dir}/cache"
+    first = {r["row_id"]: r for r in geocode(spark, sf001, path).collect()}
+    new = {r["cep"] for r in first.values() if not r["from_cache"] and r["status"] in cached}
+    assert new
+    again = {r["row_id"]: r for r in geocode(spark, sf001, path).collect()}
+    entries = spark.read.parquet(path).collect()
+    assert sorted(r["postcode"] for r in entries) == sorted(new)
+    assert len({r["batch_id"] for r in entries}) == 1
+    for row_id, row in again.items():
+        before = first[row_id]
+        assert (row["lat"], row["lon"], row["status"]) == (before["lat"], before["lon"], before["status"])
+        assert row["from_cache"] == (before["from_cache"] or row["cep"] in new)

@@ -149,3 +149,17 @@ def test_block_layout_rerun_replaces_only_landed_pages(spark, tmp_dir):
     assert sorted(d for d in os.listdir(landing) if d.startswith("page_block=")) == ["page_block=0", "page_block=1"]
     again = pg.ingest_listing_pages(_pages(spark, [(9, 1, 2, "DF", T0, 200, _body([_record(7)]))]), landing, block_size=4)
     assert sorted((r["page"], r["idUnico"]) for r in again.collect()) == [(0, "0.53-00"), (1, "7.53-00"), (2, "2.53-00"), (5, "5.53-00")]
+
+
+def test_new_records_are_appended_once(spark, sf0001, tmp_dir):
+    from ledgerlens.plans import ingest
+    from ledgerlens.sources.tables import projects
+
+    stored = f"{tmp_dir}/stored"
+    new = ingest.append_new_records(spark, sf0001, f"{tmp_dir}/landing", stored).count()
+    top = max(r["row_id"] for r in projects(spark, sf0001).select("row_id").collect())
+    assert new > 0
+    for _ in range(2):
+        ids = sorted(r["row_id"] for r in spark.read.parquet(stored).select("row_id").collect())
+        assert ids == list(range(top + 1, top + 1 + new))
+        assert ingest.append_new_records(spark, sf0001, f"{tmp_dir}/landing", stored).count() == 0

@@ -25,33 +25,62 @@ def download_listing(
     spark: SparkSession,
     url: str,
     landing_path: str,
-    pages: int = 100,
+    pages: int | None = None,
     page_size: int = 100,
     state: str | None = "DF",
     partitions: int = 4,
     transport: str = "http",
+    pages_at_once: int = 100,
 ) -> DataFrame:
-    """Fetch the listing with the ``listing_pages`` source, land the raw pages and
-    return the records unwrapped from the landed copy. Any page answered with a
-    status other than 200 fails the download before anything is landed; a full
-    last page raises a warning (the page cap may have cut the listing)."""
+    """Fetch the listing with the ``listing_pages`` source up to the page marked
+    ``last``, land the raw pages and return the records unwrapped from the landed copy.
+
+    Ranges of ``pages_at_once`` pages are fetched one after the other, each by parallel
+    tasks; what the service answers past the last page does not matter. Any other page
+    answered with a status other than 200 fails the download before anything is landed.
+    Only a caller who gives ``pages`` gets no more than that many; a full last page then
+    raises a warning (the cap may have cut the listing)."""
     listing.register(spark)
-    fetched = (
-        spark.read.format("listing_pages")
-        .option("url", url)
-        .option("transport", transport)
-        .option("pages", str(pages))
-        .option("pageSize", str(page_size))
-        .option("partitions", str(partitions))
-        .option("state", state or "")
-        .load()
+    raw = scratch_path(spark, "listing")
+    marked_last = F.get_json_object("body", "$.last") == "true"
+    first, last = 0, None
+    while last is None and (pages is None or first < pages):
+        count = pages_at_once if pages is None else min(pages_at_once, pages - first)
+        (
+            spark.read.format("listing_pages")
+            .option("url", url)
+            .option("transport", transport)
+            .option("first", str(first))
+            .option("pages", str(count))
+            .option("failures", "rows")
+            .option("pageSize", str(page_size))
+            .option("partitions", str(partitions))
+            .option("state", state or "")
+            .load()
+            .write.parquet(f"{raw}/range_start={first}")
+        )
+        end = spark.read.schema(listing.LISTING_SCHEMA).parquet(f"{raw}/range_start={first}").agg(
+            F.min(F.when((F.col("http_status") == 200) & marked_last, F.col("page"))).alias("last"),
+            F.min(F.when(F.col("http_status") != 200, F.struct("page", "http_status"))).alias("failed"),
+            F.min(F.when((F.col("http_status") == 200) & marked_last.isNull(), F.col("page"))).alias("unmarked"),
+        ).first()
+        last, failed = end["last"], end["failed"]
+        if failed is not None and (last is None or failed["page"] < last):
+            raise listing.ListingPageError(f"page {failed['page']}: status {failed['http_status']}")
+        if pages is None and last is None and end["unmarked"] is not None:
+            raise listing.ListingPageError(f"page {end['unmarked']} does not say whether it is the last")
+        first += count
+    top = first - 1 if last is None else last
+    whole = (
+        spark.read.schema(listing.LISTING_SCHEMA).parquet(raw)
+        .where(F.col("page") <= top)
         .withColumn("fetch_id", F.col("page").cast("long"))
         .withColumn("fetched_at", F.localtimestamp())
-        .transform(materialize)
     )
-    pg.check_counting_attempts(fetched)
-    pg.land_pages(fetched, landing_path)
-    return pg.unwrap_records(pg.read_landed(spark, landing_path))
+    pg.check_counting_attempts(whole, capped=last is None)
+    pg.land_pages(whole, landing_path)
+    # Pages landed by an earlier, longer download are no part of this one.
+    return pg.unwrap_records(pg.read_landed(spark, landing_path).where(F.col("page") <= top))
 
 
 def page_fetch_audit(spark: SparkSession, base_dir: str) -> DataFrame:

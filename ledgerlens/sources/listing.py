@@ -6,6 +6,10 @@ one row per page: ``(page, page_size, http_status, body)``. Pages are split into
 partitions caps how many requests run at once. The state filter is sent to the
 service as a request parameter. Any status but 200 fails the read.
 
+``first`` starts at a later page. With ``failures`` set to ``rows`` a failed page is a row
+with its status, and a range ends with its first page that failed or is marked ``last``: so a
+range may reach past the end of the listing.
+
 Task retries repeat requests, so the intended use is to land the pages once
 (:func:`ledgerlens.sources.pages.land_pages`) and read the landed copy afterwards.
 
@@ -69,7 +73,9 @@ class ListingPagesReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options.get("url", "")
         self.transport = options.get("transport", "http")
+        self.first = int(options.get("first", "0"))
         self.pages = int(options.get("pages", "100"))
+        self.keep_failures = options.get("failures") == "rows"
         self.page_size = int(options.get("pageSize", "100"))
         self.state = options.get("state")
         self.partitions_wanted = int(options.get("partitions", "4"))
@@ -78,7 +84,9 @@ class ListingPagesReader(DataSourceReader):
     def partitions(self):
         n = max(1, min(self.partitions_wanted, self.pages))
         step = -(-self.pages // n)
-        return [PageRange(i, min(i + step, self.pages) - 1) for i in range(0, self.pages, step)]
+        return [
+            PageRange(self.first + i, self.first + min(i + step, self.pages) - 1) for i in range(0, self.pages, step)
+        ]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
@@ -86,10 +94,12 @@ class ListingPagesReader(DataSourceReader):
                 status, body = _fetch_file(self.url, page)
             else:
                 status, body = _fetch_http(self.url, page, self.page_size, self.state, self.timeout)
-            if status != 200:
+            if status != 200 and not self.keep_failures:
                 raise ListingPageError(f"page {page}: status {status}")
-            json.loads(body)
+            reply = json.loads(body) if status == 200 else None
             yield (page, self.page_size, status, body)
+            if self.keep_failures and (status != 200 or (isinstance(reply, dict) and reply.get("last") is True)):
+                return
 
 
 class ListingPagesSource(DataSource):

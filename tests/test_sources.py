@@ -78,3 +78,30 @@ def test_download_lands_and_unwraps(spark, tmp_dir):
         records = ingest.download_listing(spark, source, f"{tmp_dir}/landing", pages=2, page_size=2, transport="files")
     assert sorted((r["row_id"], r["idUnico"]) for r in records.collect()) == [(0, "1"), (1, "2"), (2, "3")]
     assert sorted(d for d in os.listdir(f"{tmp_dir}/landing") if d.startswith("page=")) == ["page=0", "page=1"]
+
+
+def _write_listing(folder, count):
+    os.makedirs(folder)
+    for page in range(count):
+        with open(os.path.join(folder, f"page-{page}.json"), "w", encoding="utf-8") as fh:
+            json.dump({"content": [] if page == 3 else [{"idUnico": str(page)}], "last": page == count - 1}, fh)
+
+
+def test_download_goes_on_to_the_last_page(spark, tmp_dir):
+    from ledgerlens.plans import ingest
+
+    for count in (230, 100, 7):  # a shorter listing leaves no records of the longer one
+        _write_listing(f"{tmp_dir}/{count}", count)
+        records = ingest.download_listing(spark, f"{tmp_dir}/{count}", f"{tmp_dir}/landing", page_size=1, transport="files")
+        assert sorted(r["page"] for r in records.collect()) == [p for p in range(count) if p != 3]
+
+
+def test_download_with_a_failed_page_lands_nothing(spark, tmp_dir):
+    from ledgerlens.plans import ingest
+
+    _write_listing(f"{tmp_dir}/service", 120)
+    with open(f"{tmp_dir}/service/page-110.status", "w") as fh:
+        fh.write("500")
+    with pytest.raises(listing.ListingPageError, match="page 110: status 500"):
+        ingest.download_listing(spark, f"{tmp_dir}/service", f"{tmp_dir}/landing", page_size=1, transport="files")
+    assert not os.path.exists(f"{tmp_dir}/landing")

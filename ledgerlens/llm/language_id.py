@@ -20,6 +20,8 @@ from ledgerlens.llm.words import LOWER, SpanHash, Texts, mix, texts, word_spans
 ROWS, AFFIXES, GRAM = 1 << 16, (1, 2, 3, 4), 3
 #: A text is labelled in stretches of so many words, which numpy follows side by side.
 STRETCH = 256
+#: Training takes so many neighbouring words together.
+PIECE = 12
 UNKNOWN = "und"
 
 
@@ -93,15 +95,32 @@ class LanguageModel:
         return out, pairs
 
 
+def _words_throughout(docs: DataFrame, most: int) -> DataFrame:
+    """``docs`` with longer texts reduced to ``most`` whole words, in runs of ``PIECE`` words
+    at even distances from the first word to the last."""
+    runs = max(1, most // PIECE)
+    size = F.size("_words")
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(runs - 1)),
+        lambda k: F.floor(k * (size - PIECE) / max(1, runs - 1)).cast("int") + 1,
+    )
+    spread = F.flatten(F.transform(starts, lambda start: F.slice("_words", start, PIECE)))
+    return (
+        docs.withColumn("_words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+        .withColumn("text", F.array_join(F.when(size > max(most, PIECE), spread).otherwise(F.col("_words")), " "))
+        .drop("_words")
+    )
+
+
 def train_language_id(labelled: DataFrame, most: int = 4000, words: int = 240, epochs: int = 4) -> LanguageModel:
     """Train on ``labelled(doc_id, text, lang)``: a random sample of about ``most`` rows, from
-    which the driver holds at most ``words`` words each. Pieces of different texts are
+    which the driver holds at most ``words`` words each, spread over the whole text. Pieces of different texts are
     spliced together, so that the transitions learn what a switch of language looks like.
     Rows with a null text or language do not count; without any the model knows no language."""
     known = labelled.where("lang is not null and text is not null")
     share = min(1.0, most / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1_000_000)) < int(share * 1_000_000))
-    got = sample.select("doc_id", "lang", F.substring("text", 1, 8 * words).alias("text")).toPandas().sort_values(["doc_id", "text"])
+    got = _words_throughout(sample.select("doc_id", "lang", "text"), words).toPandas().sort_values(["doc_id", "text"])
     languages = sorted(set(got["lang"]))
     model = LanguageModel(languages, np.zeros((ROWS, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     if not languages:
@@ -109,8 +128,8 @@ def train_language_id(labelled: DataFrame, most: int = 4000, words: int = 240, e
     part = next(texts(pa.array(got["text"]), 1 << 40))
     rows, begins, which, bounds = distinct_words(part)
     truth = np.repeat(np.searchsorted(languages, got["lang"].to_numpy(str)), np.diff(bounds))
-    rng, piece = np.random.default_rng(3), 12
-    places = np.arange(len(which) - len(which) % piece).reshape(-1, piece)
+    rng = np.random.default_rng(3)
+    places = np.arange(len(which) - len(which) % PIECE).reshape(-1, PIECE)
     counts = np.diff(np.append(begins, len(rows)))
     owner = np.repeat(np.arange(len(begins)), counts)
     squares, move_squares = np.full(model.weights.shape, 1e-4), np.full(model.moves.shape, 1e-4)
@@ -124,7 +143,7 @@ def train_language_id(labelled: DataFrame, most: int = 4000, words: int = 240, e
             at = places[sequences[batch]].reshape(-1)
             if not len(at):
                 continue
-            size = np.full(len(batch), 5 * piece)
+            size = np.full(len(batch), 5 * PIECE)
             label, pairs = truth[at], np.zeros_like(model.moves)
             found, expected = model.label(model.fit_of_words(rows, begins)[which[at]], np.cumsum(size) - size, size)
             found[np.arange(len(at)), label] -= 1
@@ -133,7 +152,7 @@ def train_language_id(labelled: DataFrame, most: int = 4000, words: int = 240, e
             slope = slope / len(at) + 1e-6 * model.weights
             squares += slope**2
             model.weights -= (0.1 * slope / np.sqrt(squares)).astype(np.float32)
-            inner = np.arange(len(at)) % (5 * piece) > 0
+            inner = np.arange(len(at)) % (5 * PIECE) > 0
             np.add.at(pairs, (label[:-1][inner[1:]], label[1:][inner[1:]]), 1)
             slope = (expected - pairs) / len(at)
             move_squares += slope**2

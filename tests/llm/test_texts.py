@@ -1,5 +1,6 @@
 """Operators that read each text on its own, and packing and mixing."""
 
+import random
 import os
 import re
 import zlib
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import jobs
+from ledgerlens.llm import jobs, language_id
 from ledgerlens.llm.mixing import mix_documents, plan_mix
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.preference_format import format_preferences
@@ -93,3 +94,18 @@ def test_classifiers_on_held_out_documents(spark):
     hits = sum(r.predicted * r.toxic for r in rows)
     assert hits > 0.8 * sum(r.toxic for r in rows)
     assert hits > 0.8 * sum(r.predicted for r in rows)
+
+
+def test_languages_are_learned_from_the_whole_text(spark):
+    rng = random.Random(4)
+
+    def text(letters, size):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(size))
+
+    # Made-up languages: every text in "zz" opens with a long quotation in "bb".
+    rows = [(i, text("abcde", 1200), "bb") for i in range(40)]
+    rows += [(i, text("abcde", 400) + " " + text("vwxyz", 800), "zz") for i in range(40, 80)]
+    model = language_id.train_language_id(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, text("abcde", 50)), (2, text("vwxyz", 50))], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(asked, model).collect()}
+    assert found == {1: "bb", 2: "zz"}

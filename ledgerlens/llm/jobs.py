@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import language_id, toxicity
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.line_dedup import remove_repeated_passages
+from ledgerlens.llm.main_text import extract_main_text, train_page_weights
 from ledgerlens.llm.mixing import plan_mix
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.phrases import mine_phrases
 from ledgerlens.llm.repetition import quality_by_repetition
 from ledgerlens.llm.secret_scan import find_secrets
 from ledgerlens.llm.set_join import near_duplicate_groups
+from ledgerlens.llm.source_divergence import audit_sources
 from ledgerlens.sources.tables import read_table
 
 
@@ -77,3 +80,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdicts of the rules on length and repetition."""
     return quality_by_repetition(documents(spark, folder))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that are typical of each language."""
+    return mine_phrases(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with weights from the pages that mark their article."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, train_page_weights(pages))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that set them apart."""
+    return audit_sources(documents(spark, folder))

@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,13 +64,15 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> Pairs:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """``docs(lang, text)`` as blocks of one language: ``words`` with their counts ``n``, and
-    ``codes``, the position of each running word in ``words``, with -1 between pieces."""
+    """``docs(lang, text)`` in blocks of one language. Each distinct word of a block is a row
+    with its count ``n`` and its place ``pos`` from 0 on. One more row, with ``pos`` -1, holds
+    the running text as ``codes``: places of words, with -1 between pieces."""
 
     def run(batches):
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for lang in batch.column(0).unique():
-                own = batch.filter(pa.compute.equal(batch.column(0), lang))
+                own = batch.filter(pc.equal(batch.column(0), lang))
                 for part in texts(own.column(1), BLOCK_BYTES):
                     codes, words, starts, ends, bounds = encode_words(part, GAP[part.data])
                     if not len(codes):
@@ -78,47 +82,49 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                     apart[bounds[(bounds > 0) & (bounds < len(codes))]] = True
                     line = np.full(len(codes) + apart.sum(), -1, np.int32)
                     line[np.arange(len(codes)) + np.cumsum(apart)] = codes
-                    row = [[lang.as_py()], [words.to_pylist()], [np.bincount(codes)], [line.tobytes()]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, t) for v, t in zip(row, (pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()))],
-                        ["lang", "words", "n", "codes"],
-                    )
+                    block += 1
+                    yield from _block_rows(block, line, lang=pa.repeat(lang, len(words)), phrase=words.cast(pa.string()), n=np.bincount(codes)).to_batches()
 
-    blocks = docs.mapInArrow(run, "lang string, words array<string>, n array<long>, codes binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return docs.mapInArrow(run, "block long, pos long, codes binary, lang string, phrase string, n long")
+
+
+def _block_rows(block: int, line: np.ndarray, **terms) -> pa.Table:
+    """The rows of a block: its terms, and its running text in a row of its own."""
+    terms = {name: pa.array(values) for name, values in terms.items()}
+    size = len(next(iter(terms.values())))
+    head = {"block": pa.array([block]), "pos": pa.array([-1]), "codes": pa.array([line.tobytes()], pa.binary())}
+    rest = {"block": pa.array(np.full(size, block)), "pos": pa.array(np.arange(size)), "codes": pa.nulls(size, pa.binary())}
+    first = pa.table(head | {name: pa.nulls(1, values.type) for name, values in terms.items()})
+    return pa.concat_tables([first, pa.table(rest | terms)])
 
 
 def _count_neighbours(block: pa.Table, numbers: pa.Table) -> pa.Table:
     """Replace a block's codes by the numbers of frequent terms and count neighbours."""
-    empty = pa.table({k: pa.array([], t) for k, t in _PAIR_TYPES.items()})
+    none = np.zeros(0, np.int64)
     if not len(block) or not len(numbers):
-        return empty
+        return _block_rows(0, none, left=none, right=none, n=none).slice(1)
     codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
+    places = numbers["pos"].to_numpy()
     known, rank = np.unique(numbers["id"].to_numpy(), return_inverse=True)
-    ranks = np.full(max(int(codes.max()), int(numbers["pos"].to_numpy().max())) + 2, -1, np.int64)
-    ranks[numbers["pos"].to_numpy()] = rank
-    line = ranks[codes]  # -1 is the last entry, which stays -1
+    ranks = np.full(max(int(codes.max()), int(places.max())) + 2, -1, np.int64)
+    ranks[places] = rank
+    line = ranks[codes]  # code -1 takes the last entry, which stays -1
     at = np.flatnonzero((line[:-1] >= 0) & (line[1:] >= 0))
-    if not len(at):
-        return empty
     pairs = count_pairs(line[at], line[at + 1])
     out = np.full(len(line), -1, np.int32)
     out[at] = pairs.codes
-    row = (block["block"][0].as_py(), known[pairs.left], known[pairs.right], pairs.n, out.tobytes())
-    return pa.table({k: pa.array([v], t) for (k, t), v in zip(_PAIR_TYPES.items(), row)})
-
-
-_LONGS = pa.list_(pa.int64())
-_PAIR_TYPES = {"block": pa.int64(), "left": _LONGS, "right": _LONGS, "n": _LONGS, "codes": pa.binary()}
+    return _block_rows(block["block"][0].as_py(), out, left=known[pairs.left], right=known[pairs.right], n=pairs.n)
 
 
 def pair_blocks(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``blocks(block, codes)`` and ``numbers(block, pos, id)``, the numbers of its frequent
-    terms, give the blocks of the next round: distinct pairs of neighbours and their codes."""
+    """The blocks of the next round, whose terms are pairs of neighbours ``left, right``.
+    ``numbers(block, pos, id)`` numbers the frequent terms of ``blocks``."""
     numbers = numbers.select(F.col("block").alias("owner"), "pos", "id")
-    by_block = blocks.select("block", "codes").groupBy("block").cogroup(numbers.groupBy("owner"))
-    return by_block.applyInArrow(
-        _count_neighbours, "block long, left array<long>, right array<long>, n array<long>, codes binary"
+    lines = blocks.where("pos = -1").select("block", "codes")
+    return (
+        lines.groupBy("block")
+        .cogroup(numbers.groupBy("owner"))
+        .applyInArrow(_count_neighbours, "block long, pos long, codes binary, left long, right long, n long")
     )
 
 
@@ -160,17 +166,17 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     with Scratch(docs.sparkSession, "phrases") as scratch:
         blocks = scratch.store(word_blocks(docs))
-        items = blocks.select("lang", F.explode(F.arrays_zip("words", "n")).alias("w")).select("lang", F.col("w.words").alias("phrase"), "w.n")
-        words = items.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        size_of = blocks.select("lang", F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
-        size_of = size_of.groupBy("lang").agg(F.sum("n").alias("words"))
-        level = scratch.store(_numbered(words.withColumn("heads", F.array("n")).withColumn("tails", F.array("n"))))
-        known = blocks.select("block", "lang", F.posexplode("words").alias("pos", "phrase")).join(level, ["lang", "phrase"])
+        items = blocks.where("pos >= 0")
+        words = items.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        size_of = items.groupBy("lang").agg(F.sum("n").alias("words"))
+        words = words.where(F.col("n") >= least).withColumn("heads", F.array("n")).withColumn("tails", F.array("n"))
+        level = scratch.store(_numbered(words))
+        known = items.select("block", "pos", "lang", "phrase").join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
         levels = []
         for size in range(2, longest + 1):
             blocks = scratch.store(pair_blocks(blocks, known.select("block", "pos", "id")))
-            pairs = blocks.select(F.explode(F.arrays_zip("left", "right", "n")).alias("p")).select("p.*")
-            pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            items = blocks.where("pos >= 0")
+            pairs = items.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             first = level.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), F.col("heads").alias("before"))
             second = level.select(F.col("id").alias("right"), F.col("phrase").alias("end"), F.col("tails").alias("after"))
             longer = pairs.join(first, "left").join(second, "right").select(
@@ -185,8 +191,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
             level = scratch.store(_numbered(longer) if size < longest else longer)
             levels.append(level)
             if size < longest:
-                inner = blocks.select("block", F.posexplode(F.arrays_zip("left", "right")).alias("pos", "p"))
-                known = inner.select("block", "pos", "p.*").join(level.select("left", "right", "id"), ["left", "right"])
+                known = items.select("block", "pos", "left", "right").join(level.select("left", "right", "id"), ["left", "right"])
         candidates = None
         for size, level in enumerate(levels, 2):
             if size < longest:

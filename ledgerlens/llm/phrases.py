@@ -164,17 +164,23 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
     their bytes; repeated rows count each time; long texts are read whole; other columns are
     ignored; an empty table gives an empty result."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    with Scratch(docs.sparkSession, "phrases") as scratch:
-        blocks = scratch.store(word_blocks(docs))
+    spark = docs.sparkSession
+    with Scratch(spark, "phrases") as scratch, Scratch(spark, "blocks") as rounds:
+        blocks = rounds.store(word_blocks(docs))
         items = blocks.where("pos >= 0")
         words = items.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        size_of = items.groupBy("lang").agg(F.sum("n").alias("words"))
+        size_of = scratch.store(items.groupBy("lang").agg(F.sum("n").alias("words")))
         words = words.where(F.col("n") >= least).withColumn("heads", F.array("n")).withColumn("tails", F.array("n"))
         level = scratch.store(_numbered(words))
         known = items.select("block", "pos", "lang", "phrase").join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
         levels = []
         for size in range(2, longest + 1):
-            blocks = scratch.store(pair_blocks(blocks, known.select("block", "pos", "id")))
+            blocks = pair_blocks(blocks, known.select("block", "pos", "id"))
+            if size < longest:
+                following = Scratch(spark, "blocks")
+                blocks = following.store(blocks)
+                rounds.clear()
+                rounds.paths = following.paths
             items = blocks.where("pos >= 0")
             pairs = items.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             first = level.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), F.col("heads").alias("before"))
@@ -205,7 +211,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
             candidates = level if candidates is None else candidates.unionByName(level)
         order = [F.desc("cut.score"), F.desc("a"), "phrase"]
         # Parts of a language are ranked first, so that no task ranks all of its phrases.
-        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         some = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(parts))).orderBy(*order)
         best = candidates.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= most)
         best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)

@@ -31,8 +31,13 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *_) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove the tables written so far, once nothing reads them any more."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for path in self.paths:
+        while self.paths:
+            path = self.paths.pop()
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(conf).delete(target, True)

@@ -16,7 +16,9 @@ no join or window is keyed on a hot signature.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,21 +43,29 @@ def signature(cols: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), _JSON_OPTS), 256))
 
 
+#: A JSON text, or a number written with an exponent.
+_EXPONENT = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d[\d.]*e[+-]?\d+')
+
+
+def _plain_number(found: re.Match) -> str:
+    token = found[0]
+    if token[0] == '"':
+        return token
+    digits = format(Decimal(token), "f")
+    return digits if "." in digits else digits + ".0"
+
+
 @pandas_udf(StringType())
-def _plain_json(values: pd.Series) -> pd.Series:
-    """Rewrite JSON with numbers in plain notation (12802173.03, not 1.280217303E7)."""
+def plain_json(values: pd.Series) -> pd.Series:
+    """Rewrite JSON with numbers in plain notation (12802173.03, not 1.280217303E7), as the
+    shortest digits that read back as the same number."""
     return values.map(
-        lambda v: json.dumps(json.loads(v), ensure_ascii=False, separators=(",", ":"))
+        lambda v: _EXPONENT.sub(_plain_number, json.dumps(json.loads(v), ensure_ascii=False, separators=(",", ":")))
         if isinstance(v, str)
         else v
     )
 
 
-def value_json(col: Column) -> Column:
-    """A list value as compact JSON text; a null list is written ``null``."""
-    return F.coalesce(_plain_json(F.to_json(col, _JSON_OPTS)), F.lit("null"))
-
-
 def list_columns_of(df: DataFrame, lists: Sequence[str] | None = None) -> list[str]:
     """The given list columns that exist, by default all that the schema declares."""
     present = array_columns(df)
@@ -262,11 +272,14 @@ def differing_list_columns(
     )
 
 
-def conflict_values(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+def conflict_values(
+    df: DataFrame, lists: Sequence[str] | None = None, flagged: DataFrame | None = None
+) -> DataFrame:
     """Every row's value of every differing column of its key:
-    ``(key, first_row_id, column_name, column_pos, row_id, value_json)``."""
+    ``(key, column_name, column_pos, first_row_id, row_id, value_json)``. A null list has a
+    null value. Null keys match no rows and so have no values."""
     lists = list_columns_of(df, lists)
-    flagged = flagged_rows_once(df, lists)
+    flagged = flagged if flagged is not None else flagged_rows_once(df, lists)
     rows = rows_of_flagged_keys(df, lists, flagged).select(KEY, ROW_ID, *lists).transform(materialize)
     differing = differing_list_columns(df, lists, rows).select("key", "column_name", "column_pos")
     firsts = (
@@ -279,17 +292,15 @@ def conflict_values(df: DataFrame, lists: Sequence[str] | None = None) -> DataFr
         chosen = F.when(
             F.col("column_name") == name, F.to_json(F.col(name), _JSON_OPTS)
         ).otherwise(chosen)
-    chosen = F.coalesce(_plain_json(chosen), F.lit("null"))
     return (
         rows.withColumnRenamed(KEY, "key")
         .join(differing, "key")
         .join(firsts, "key")
-        .select("key", "first_row_id", "column_name", "column_pos", ROW_ID, chosen.alias("value_json"))
+        .select("key", "column_name", "column_pos", "first_row_id", ROW_ID, plain_json(chosen).alias("value_json"))
     )
 
 
 REPORT_TITLE = "Report of Records with Differing List Values"
-_AFTER_ROWS = 2**62  # sorts a column's closing blank line after all of its row lines
 TITLE_RULE = "=" * 42
 BLOCK_RULE = "=" * 50
 
@@ -299,18 +310,19 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
 
     Layout: a title, a rule and a blank line; then per key, in order of its first
     flagged row, the key, its differing columns and a blank line; per differing
-    column its name, one indented line per row and a blank line; the block ends
-    with a rule and a blank line. Every line
-    gets a sort key ``(first_row_id, section, column_pos, item)`` and the numbering
+    column its name and one indented line per row; the block ends with a blank line, a
+    rule and a blank line. Flagged rows without a key have a block without columns. Every
+    line gets a sort key ``(first_row_id, section, column_pos, item)`` and the numbering
     is one distributed running count over that key."""
     spark = df.sparkSession
-    values = conflict_values(df, lists).transform(materialize)
-    per_key = (
-        values.select("key", "first_row_id", "column_pos", "column_name")
-        .distinct()
-        .groupBy("key", "first_row_id")
-        .agg(F.array_sort(F.collect_list(F.struct("column_pos", "column_name"))).alias("_cols"))
+    flagged = flagged_rows_once(df, lists)
+    values = conflict_values(df, lists, flagged).transform(materialize)
+    columns = values.select("first_row_id", "column_pos", "column_name").distinct()
+    named = columns.groupBy("first_row_id").agg(
+        F.array_sort(F.collect_list(F.struct("column_pos", "column_name"))).alias("_cols")
     )
+    blocks = flagged.groupBy(F.col(KEY).alias("key")).agg(F.min(ROW_ID).alias("first_row_id"))
+    per_key = blocks.join(named, "first_row_id", "left")
 
     def line(section: int, pos, item, text) -> Column:
         return F.struct(
@@ -324,35 +336,29 @@ def conflict_report_lines(df: DataFrame, lists: Sequence[str] | None = None) ->
         "first_row_id",
         F.explode(
             F.array(
-                line(0, 0, 0, F.concat(F.lit("idUnico: "), F.col("key"))),
+                line(0, 0, 0, F.concat(F.lit("idUnico: "), F.coalesce("key", F.lit("null")))),
                 line(
                     0, 0, 1,
                     F.concat(
                         F.lit("Differing columns: "),
-                        F.array_join(F.transform("_cols", lambda c: c["column_name"]), ", "),
+                        F.coalesce(F.array_join(F.transform("_cols", lambda c: c["column_name"]), ", "), F.lit("")),
                     ),
                 ),
                 line(0, 0, 2, F.lit("")),
+                line(2, 0, 0, F.lit("")),
                 line(2, 0, 1, F.lit(BLOCK_RULE)),
                 line(2, 0, 2, F.lit("")),
             )
         ).alias("_l"),
     )
-    columns = values.select("first_row_id", "column_pos", "column_name").distinct()
     column_heads = columns.select(
-        "first_row_id",
-        F.explode(
-            F.array(
-                line(1, F.col("column_pos"), -1, F.concat(F.col("column_name"), F.lit(":"))),
-                line(1, F.col("column_pos"), _AFTER_ROWS, F.lit("")),
-            )
-        ).alias("_l"),
+        "first_row_id", line(1, F.col("column_pos"), -1, F.concat(F.col("column_name"), F.lit(":"))).alias("_l")
     )
     row_lines = values.select(
         "first_row_id",
         line(
             1, F.col("column_pos"), F.col(ROW_ID),
-            F.concat(F.lit("  Row "), F.col(ROW_ID).cast("string"), F.lit(": "), F.col("value_json")),
+            F.concat(F.lit("  Row "), F.col(ROW_ID).cast("string"), F.lit(": "), F.coalesce("value_json", F.lit("null"))),
         ).alias("_l"),
     )
     body = (

@@ -1,4 +1,4 @@
-"""How a project's status changed across its successive registrations."""
+"""A project's successive registrations: how its status changed, and its current record."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import iso_timestamp
+from ledgerlens.operators.duplicates import signature
 from ledgerlens.operators.ordered import previous_in_group
 from ledgerlens.schema import KEY, ROW_ID
 
@@ -75,3 +76,35 @@ def subtype_reassignments(df: DataFrame) -> DataFrame:
         F.col("parents").alias("to_parent_types"),
         F.col("_ts").alias("changed_at"),
     )
+
+
+def current_records(df: DataFrame) -> DataFrame:
+    """One row per project id: the registration with the latest time (null is earliest, ties
+    to the smallest ``row_id``), the project's first and last registration time, how many
+    distinct records it has, and all its subtype ids and executor codes. A row without an id
+    is a project of its own.
+
+    Copies are merged first, which combines before the shuffle; lists are gathered from
+    distinct elements. So an id that holds a large share of all rows stays small."""
+    project = F.coalesce(F.concat(F.lit("id "), F.col(KEY)), F.concat(F.lit("row "), F.col(ROW_ID).cast("string")))
+    rows = df.withColumn("_project", project).withColumn("_at", iso_timestamp(F.col("dataCadastro")))
+    fields = F.struct(ROW_ID, KEY, "name", "situacao", "investment", F.col("_at").alias("last_registered_at"))
+    order = F.struct("_at", -F.col(ROW_ID))
+    copies = rows.select("_project", "_at", signature([c for c in df.columns if c != ROW_ID]).alias("_sig"), fields.alias("_row"), order.alias("_order"))
+    copies = copies.groupBy("_project", "_sig").agg(F.max("_at").alias("_at"), F.max(F.struct("_order", "_row")).alias("_best"))
+    projects = copies.groupBy("_project").agg(
+        F.max("_best").alias("_best"), F.min("_at").alias("first_registered_at"), F.count(F.lit(1)).alias("records")
+    )
+    lists = {"subtype_ids": "subTipos.id", "executor_codes": "executores.codigo"}
+    elements = [rows.select("_project", F.lit(name).alias("_list"), F.explode(source).alias("_e")) for name, source in lists.items()]
+    elements = elements[0].union(elements[1]).where("_e is not null").distinct().groupBy("_project").agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("_list") == name, F.col("_e")))).alias(name) for name in lists]
+    )
+    none = F.array().cast("array<long>")
+    return projects.join(elements, "_project", "left").select(
+        *[F.col(f"_best._row.{c}").alias(c) for c in (ROW_ID, KEY, "name", "situacao", "investment")],
+        "first_registered_at",
+        F.col("_best._row.last_registered_at").alias("last_registered_at"),
+        "records",
+        *[F.coalesce(name, none).alias(name) for name in lists],
+    )

@@ -148,6 +148,11 @@ def differing_list_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def conflict_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The differing list values of each flagged id side by side, record by record."""
+    return dup.conflict_values(projects(spark, base_dir))
+
+
 def conflict_report_lines(
     spark: SparkSession, base_dir: str, report_path: str | None = None
 ) -> DataFrame:

@@ -166,11 +166,15 @@ def provider_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def postcode_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One map point per raw postcode from the reconciled geocoders."""
+    return _reconciled(spark, base_dir).select(F.col("key").alias("cep"), "lat", "lon", "source")
+
+
 def combined_project_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     """One map point per project record from the reconciled geocoders."""
     rows = projects(spark, base_dir).select(ROW_ID, KEY, "cep")
-    rec = _reconciled(spark, base_dir).select(F.col("key").alias("cep"), "lat", "lon", "source")
-    return rows.join(rec, "cep", "left").select(ROW_ID, KEY, "lat", "lon", "source")
+    return rows.join(postcode_points(spark, base_dir), "cep", "left").select(ROW_ID, KEY, "lat", "lon", "source")
 
 
 def geocode_coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:

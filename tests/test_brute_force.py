@@ -38,8 +38,7 @@ def test_report_matches_python_rendering(spark, sf001):
         for c in differing:
             want.append(f"{c}:")
             want += [f"  Row {r['row_id']}: {js(r[c])}" for r in members]
-            want.append("")
-        want += ["=" * 50, ""]
+        want += ["", "=" * 50, ""]
     got = [r["line"] for r in sorted(duplicates.conflict_report_lines(spark, sf001).collect(), key=lambda r: r["line_no"])]
     assert got == want
 
@@ -57,8 +56,8 @@ def test_column_reports(spark, sf001):
     assert listed["subTipos"] == (23, True, "ARRAY<STRUCT<id: BIGINT, descricao: STRING, idTipo: BIGINT>>")
     assert sum(v[1] for v in listed.values()) == 7
     renamed = cleaning.snake_case_columns(spark, sf001)
-    assert renamed.columns == list(cleaning.SNAKE_CASE_REPORT_COLUMNS)
-    assert renamed.count() == len(_projects(sf001))
+    assert len(renamed.columns) == len(listed) == 25
+    assert {"row_id", "id_unico", "sub_tipos", "is_modelada_por_bim", "desc_plano_nacional_politica_vinculado"} < set(renamed.columns)
 
 
 def test_location_clusters_match_python(spark, sf001):

@@ -93,7 +93,7 @@ def test_empty_table_and_no_lists(spark):
 def test_report_layout(table):
     lines = [r["line"] for r in dup.conflict_report_lines(table, LISTS).orderBy("line_no").collect()]
     assert lines[:3] == ["Report of Records with Differing List Values", "=" * 42, ""]
-    assert lines[3:19] == [
+    assert lines[3:18] == [
         "idUnico: B",
         "Differing columns: executores, subTipos",
         "",
@@ -101,7 +101,6 @@ def test_report_layout(table):
         "  Row 2: [9]",
         "  Row 3: [9]",
         "  Row 17: [8]",
-        "",
         "subTipos:",
         "  Row 2: [1]",
         "  Row 3: [2]",
@@ -111,12 +110,24 @@ def test_report_layout(table):
         "",
         "idUnico: C",
     ]
-    assert lines.count("=" * 50) == 4
+    assert lines.count("=" * 50) == 5
+    without_key = lines.index("idUnico: null")
+    assert lines[without_key:] == ["idUnico: null", "Differing columns: ", "", "", "=" * 50, ""]
     assert lines[-3:] == ["", "=" * 50, ""]
     numbers = [r["line_no"] for r in dup.conflict_report_lines(table, LISTS).collect()]
     assert sorted(numbers) == list(range(1, len(numbers) + 1))
 
 
+def test_conflict_values(spark, table):
+    got = {(r.key, r.column_name, r.row_id): r.value_json for r in dup.conflict_values(table, LISTS).collect()}
+    assert got["F", "subTipos", 13] == "[]" and got["F", "subTipos", 14] is None
+    assert None not in {key for key, _, _ in got}
+    amounts = [1e16, 1.5e-5, 12802173.03, 5e6, -2.5e20, 0.1]
+    json = spark.createDataFrame([([("e10 \"1e5", a) for a in amounts],)], "x array<struct<o: string, amount: double>>").select(dup.plain_json(F.to_json("x")))
+    plain = ["10000000000000000.0", "0.000015", "12802173.03", "5000000.0", "-250000000000000000000.0", "0.1"]
+    assert json.first()[0] == "[" + ",".join(f'{{"o":"e10 \\"1e5","amount":{a}}}' for a in plain) + "]"
+
+
 def test_variant_groups(table):
     got = {r["idUnico"]: (r["first_row_id"], r["rows"], r["variants"], r["lone_variants"]) for r in dup.variant_groups(table, LISTS).collect()}
     assert got == {"B": (2, 2, 2, 2), "C": (4, 3, 2, 1), "D": (7, 4, 2, 0), "E": (11, 2, 2, 2), "F": (13, 2, 2, 2), None: (18, 2, 2, 2)}

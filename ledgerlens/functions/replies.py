@@ -14,8 +14,14 @@ OK, NOT_FOUND, ERROR, UNRESOLVED = "ok", "not_found", "error", "unresolved"
 ADDRESS_SUFFIX = "DF, Brazil"
 
 
+def is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value. Spark's readers stop after the first value,
+    so the text is read as the only element of a list."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(body: Column) -> Column:
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return is_json(body) & F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
 def is_json_array(body: Column) -> Column:
@@ -37,6 +43,11 @@ def address_query(street: Column, city: Column, suffix: str = ADDRESS_SUFFIX) ->
     return F.concat_ws(", ", F.coalesce(street, F.lit("")), F.coalesce(city, F.lit("")), F.lit(suffix))
 
 
+def number(text: Column) -> Column:
+    """A number in plain or exponent notation; null for ``NaN``, ``1.5d`` and other text."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def json_text(body: Column, path: str) -> Column:
     """Text of a JSON field; JSON null and absent fields are null."""
     return F.get_json_object(body, path)
@@ -53,7 +64,7 @@ def feature_parts(status: Column, body: Column) -> tuple[Column, Column, Column]
     lon = F.get(coords, 0)
     lat = F.get(coords, 1)
     outcome = (
-        F.when((status != 200) | ~is_json_object(body), F.lit(ERROR))
+        F.when((status != 200) | ~is_json(body), F.lit(ERROR))
         .when(F.coalesce(n_features, F.lit(0)) == 0, F.lit(NOT_FOUND))
         .when(lat.isNull() | lon.isNull(), F.lit(ERROR))
         .otherwise(F.lit(OK))
@@ -64,9 +75,9 @@ def feature_parts(status: Column, body: Column) -> tuple[Column, Column, Column]
 
 def place_parts(status: Column, body: Column) -> tuple[Column, Column, Column, Column]:
     """Address-search reply: (hits, outcome, lat, lon) from the first hit only."""
-    hits = F.json_array_length(body)
-    lat = F.get_json_object(body, "$[0].lat").try_cast("double")
-    lon = F.get_json_object(body, "$[0].lon").try_cast("double")
+    hits = F.when(is_json(body), F.json_array_length(body))
+    lat = number(F.get_json_object(body, "$[0].lat"))
+    lon = number(F.get_json_object(body, "$[0].lon"))
     outcome = (
         F.when((status != 200) | hits.isNull(), F.lit(ERROR))
         .when(hits == 0, F.lit(NOT_FOUND))

@@ -25,20 +25,15 @@ ASCII_WHITESPACE = r"[ \t\n\r\f\x{0B}]"
 
 def _decomposition_table() -> tuple[str, str]:
     """Precomposed characters and the single character that canonical decomposition
-    leaves once combining marks are dropped, for every code point up to U+30FF and
-    the compatibility blocks U+F900-U+FB4F (derived from Python's Unicode data)."""
+    leaves once marks are dropped, for all of Unicode (derived from Python's data). Only
+    Hangul syllables leave more than one; see :func:`_hangul_letters`."""
     src, dst = [], []
-    for block in ((0x00C0, 0x3100), (0xF900, 0xFB50)):
-        for code in range(*block):
-            ch = chr(code)
-            base = "".join(
-                c
-                for c in unicodedata.normalize("NFD", ch)
-                if not unicodedata.combining(c)
-            )
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
+    for code in range(0x80, 0x110000):
+        parts = unicodedata.normalize("NFD", chr(code))
+        base = "".join(c for c in parts if not unicodedata.category(c).startswith("M"))
+        if len(base) == 1 and base != chr(code):
+            src.append(chr(code))
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 
@@ -87,9 +82,25 @@ def squish(col: Column) -> Column:
     return strip_ws(F.regexp_replace(col, f"{WHITESPACE}+", " "))
 
 
+def _hangul_letters(col: Column) -> Column:
+    """Text with each Hangul syllable written as its two or three letters. Syllables are
+    numbered by initial, vowel and final letter, so arithmetic finds the letters."""
+
+    def letter(first: int, count: int, number: Column) -> Column:
+        return F.substring(F.lit("".join(map(chr, range(first, first + count)))), number.cast("int") + 1, F.lit(1))
+
+    def letters(char: Column) -> Column:
+        number = F.ascii(char) - 0xAC00
+        final = F.when(number % 28 > 0, letter(0x11A8, 27, number % 28 - 1)).otherwise("")
+        parts = F.concat(letter(0x1100, 19, F.floor(number / 588)), letter(0x1161, 21, F.floor(number % 588 / 28)), final)
+        return F.when(number.between(0, 11171), parts).otherwise(char)
+
+    return F.when(col.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+
+
 def strip_accents(col: Column) -> Column:
     """Canonical decomposition with combining marks dropped."""
-    return F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(_hangul_letters(col), _ACCENTED, _BASE), r"\p{M}+", "")
 
 
 def fold(col: Column) -> Column:
@@ -107,8 +118,9 @@ def _nfc_batch(values: pd.Series) -> pd.Series:
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC composition (decomposed accents become precomposed letters)."""
-    return _nfc_batch(col)
+    """Unicode NFC composition (decomposed accents become precomposed letters). Only text
+    that composition can change goes to Python; the rest stays native in the same scan."""
+    return F.coalesce(_nfc_batch(F.when(col.rlike(nfc_sensitive_class()), col)), col)
 
 
 def tidy_text(col: Column) -> Column:

@@ -192,9 +192,15 @@ def mark_duplicate_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def deduplicate(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Keep the first row (smallest ``row_id``) of each exact-copy group, all columns
-    unchanged. False duplicates are all kept. Idempotent."""
-    keep = copy_groups(df, lists).select(F.col("_first")[ROW_ID].alias(ROW_ID))
-    return df.join(keep, ROW_ID, "left_semi")
+    unchanged. False duplicates are all kept. Idempotent.
+
+    The rows to drop are found by digest and taken out by an anti-join. They are usually the
+    small side, so that adaptive execution broadcasts their ids and full rows stay in place."""
+    lists = list_columns_of(df, lists)
+    rows = df.select(ROW_ID, signature([c for c in scalar_columns(df) if c not in lists] + lists).alias("_sig"))
+    groups = rows.groupBy("_sig").agg(F.min(ROW_ID).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    copies = rows.join(groups.where("_rows > 1"), "_sig").where(F.col(ROW_ID) != F.col("_first"))
+    return df.join(copies.select(ROW_ID), ROW_ID, "left_anti")
 
 
 def flagged_rows_once(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:

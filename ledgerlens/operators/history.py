@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import iso_timestamp
+from ledgerlens.functions.parsing import date_diff_days, flexible_date, iso_timestamp, money
 from ledgerlens.operators.duplicates import signature
 from ledgerlens.operators.ordered import previous_in_group
 from ledgerlens.schema import KEY, ROW_ID
@@ -108,3 +108,26 @@ def current_records(df: DataFrame) -> DataFrame:
         "records",
         *[F.coalesce(name, none).alias(name) for name in lists],
     )
+
+
+def _current_plans(df: DataFrame, suffix: str) -> DataFrame:
+    """Typed investment and planned end of each project id's latest registration."""
+    plan = F.struct(money(F.col("investment")).alias(f"investment_{suffix}"), flexible_date(F.col("planned_end")).alias(f"end_{suffix}"))
+    order = F.struct(iso_timestamp(F.col("dataCadastro")), -F.col(ROW_ID))
+    return df.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max_by(plan, order).alias("_plan")).select(KEY, "_plan.*")
+
+
+def plan_revisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Projects of both tables whose planned investment or end differs, with both values and
+    the differences: 0 where they are equal, null where one is missing."""
+    both = _current_plans(earlier, "before").join(_current_plans(later, "after"), KEY)
+    same = {c: F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in ("investment", "end")}
+    return both.where(~(same["investment"] & same["end"])).select(
+        KEY,
+        "investment_before",
+        "investment_after",
+        F.when(same["investment"], 0).otherwise(F.col("investment_after") - F.col("investment_before")).cast("decimal(19,2)").alias("investment_change"),
+        "end_before",
+        "end_after",
+        F.when(same["end"], 0).otherwise(date_diff_days(F.col("end_after"), F.col("end_before"))).alias("days_later"),
+    )

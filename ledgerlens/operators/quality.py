@@ -205,6 +205,21 @@ def _finding(rule: str, column: str, condition: Column, value: Column) -> Column
     )
 
 
+def defects_by_group(df: DataFrame, findings: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """How many rows of each group have a finding of each rule: ``(group, rule, records,
+    defective, share, overall_share)``. ``members(row_id, group)`` says which groups a row
+    belongs to, ``findings(row_id, rule)`` may name a row and rule several times."""
+    defects = findings.select(ROW_ID, "rule").distinct()
+    overall = defects.groupBy("rule").agg((F.count(F.lit(1)) / df.agg(F.count(F.lit(1)).alias("n")).scalar()).alias("overall_share"))
+    sizes = members.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("records"))
+    defective = members.join(defects, ROW_ID).groupBy(group, "rule").agg(F.count(F.lit(1)).alias("defective"))
+    return (
+        defective.join(sizes, F.col(group).eqNullSafe(F.col("_group")))
+        .join(overall, "rule")
+        .select(group, "rule", "records", "defective", (F.col("defective") / F.col("records")).alias("share"), "overall_share")
+    )
+
+
 def quality_findings(df: DataFrame) -> DataFrame:
     """Every anomaly of every record: ``(row_id, rule, column_name, value)``.
 

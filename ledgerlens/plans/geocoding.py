@@ -87,6 +87,20 @@ def geocode_postcodes_direct(spark: SparkSession, base_dir: str, cache_path: str
     return _resolve_and_cache(spark, base_dir, direct_keys, geo.DIRECT, True, cache_path)
 
 
+def refresh_geocode_cache(spark: SparkSession, base_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Resolve all project postcodes that the cache lacks, with both providers, and append
+    the results in one batch under ``cache_path``, which counts as part of the cache. Returns
+    the new entries; a rerun finds them in the cache and returns none."""
+    target = cache_path or scratch_path(spark, "appended-geocode-cache")
+    cache = with_appended(read_table(spark, base_dir, GEOCODE_CACHE), target)
+    found = geo.new_cache_entries(two_hop_keys(spark, base_dir, cache), geo.TWO_HOP, cache_errors=False)
+    found = found.unionByName(geo.new_cache_entries(direct_keys(spark, base_dir, cache), geo.DIRECT, cache_errors=True))
+    found = found.transform(materialize)
+    batch = cache.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
+    geo.append_cache_entries(found, cache, target, batch)
+    return found.withColumn("batch_id", F.lit(batch).cast("long"))
+
+
 def current_cache_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The geocoding cache as it stands: one counting entry per provider and key."""
     return geo.current_cache_entries(read_table(spark, base_dir, GEOCODE_CACHE))
@@ -353,13 +367,13 @@ GROUP BY pr.provider, p.cep
 CLASSIFY_FEATURE_REPLIES_SQL = """
 WITH f AS (
   SELECT postcode, fetched_at, http_status,
-         json_type(jb) = 'OBJECT' AS is_obj,
+         jb IS NOT NULL AS is_json,
          coalesce(json_array_length(jb -> '$.features'), 0) AS n,
          TRY_CAST(jb ->> '$.features[0].geometry.coordinates[0]' AS DOUBLE) AS x,
          TRY_CAST(jb ->> '$.features[0].geometry.coordinates[1]' AS DOUBLE) AS y
   FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM feature_replies)
 ), o AS (
-  SELECT *, CASE WHEN http_status <> 200 OR NOT coalesce(is_obj, false) THEN 'error'
+  SELECT *, CASE WHEN http_status <> 200 OR NOT is_json THEN 'error'
                  WHEN n = 0 THEN 'not_found'
                  WHEN x IS NULL OR y IS NULL THEN 'error' ELSE 'ok' END AS outcome
   FROM f

@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import history, relational, spread, sync
+from ledgerlens.operators import history, quality, relational, spread, sync
 from ledgerlens.operators.clean import clean_projects
 from ledgerlens.operators.duplicates import deduplicate
 from ledgerlens.plans.analysis import organization_identity_groups
-from ledgerlens.plans.cleaning import TYPE_PROJECT_COLUMNS_SQL
+from ledgerlens.plans.cleaning import ORGANIZATION_DIMENSION_SQL, TYPE_PROJECT_COLUMNS_SQL
 from ledgerlens.plans.duplicates import DEDUPLICATE_PROJECTS_SQL, LISTS_SQL, SCALARS_SQL
 from ledgerlens.plans.geocoding import COMBINED_PROJECT_COORDINATES_SQL, postcode_points
+from ledgerlens.plans.quality import QUALITY_FINDINGS_SQL
 from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.tables import REDOWNLOADED, projects, read_table, read_version, write_version
@@ -71,6 +72,23 @@ def investment_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(ROW_ID, KEY, "type_id", "investment", F.pow(F.lit(10.0), "median").alias("typical_investment"), "side")
 
 
+def plan_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects whose planned investment or end differs between two downloads."""
+    return history.plan_revisions(projects(spark, base_dir), read_table(spark, base_dir, REDOWNLOADED))
+
+
+def defects_by_organization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each recipient body's records have a defect, by rule."""
+    df = projects(spark, base_dir)
+    codes = F.array_distinct(F.filter("tomadores.codigo", lambda c: c.isNotNull()))
+    members = df.select(ROW_ID, F.explode_outer(codes).alias("codigo"))
+    defects = quality.defects_by_group(df, quality.quality_findings(df).transform(materialize), members, "codigo")
+    names = relational.organization_dimension(relational.organization_bridge(df)).select("codigo", "name")
+    return defects.join(names, "codigo", "left").select(
+        "codigo", "rule", "name", "records", "defective", "share", "overall_share"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CLEAN = f"SELECT t.* FROM ({TYPE_PROJECT_COLUMNS_SQL}) t WHERE row_id IN (SELECT row_id FROM ({DEDUPLICATE_PROJECTS_SQL}))"
@@ -140,3 +158,30 @@ SELECT row_id, idUnico, p.type_id, investment, 10 ** q2, CASE WHEN x < q1 THEN '
 FROM p JOIN q ON p.type_id IS NOT DISTINCT FROM q.type_id
 WHERE x < q1 - 1.5 * (q3 - q1) - 1e-9 OR x > q3 + 1.5 * (q3 - q1) + 1e-9
 """
+
+_CURRENT_PLAN = """
+SELECT p.idUnico, t.investment, t.planned_end FROM {table} p JOIN ({typed}) t USING (row_id) WHERE p.idUnico IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY p.idUnico ORDER BY registered_at DESC NULLS LAST, row_id) = 1
+"""
+
+PLAN_REVISIONS_SQL = f"""
+WITH a AS ({_CURRENT_PLAN.format(table="investment_projects", typed=TYPE_PROJECT_COLUMNS_SQL)}),
+b AS ({_CURRENT_PLAN.format(table="redownloaded_projects", typed=TYPE_PROJECT_COLUMNS_SQL.replace("investment_projects", "redownloaded_projects"))})
+SELECT a.idUnico, a.investment, b.investment, CASE WHEN a.investment IS NULL AND b.investment IS NULL THEN 0 ELSE b.investment - a.investment END,
+       a.planned_end, b.planned_end, CASE WHEN a.planned_end IS NULL AND b.planned_end IS NULL THEN 0 ELSE b.planned_end - a.planned_end END
+FROM a JOIN b USING (idUnico)
+WHERE a.investment IS DISTINCT FROM b.investment OR a.planned_end IS DISTINCT FROM b.planned_end
+"""
+
+DEFECTS_BY_ORGANIZATION_SQL = f"""
+WITH f AS (SELECT DISTINCT row_id, rule FROM ({QUALITY_FINDINGS_SQL})),
+b AS (
+  SELECT row_id, unnest(CASE WHEN len(c) > 0 THEN c ELSE [NULL] END) AS codigo
+  FROM (SELECT row_id, list_distinct([t.codigo FOR t IN coalesce(tomadores, []) IF t.codigo IS NOT NULL]) AS c FROM investment_projects)
+), n AS (SELECT codigo, count(*) AS records FROM b GROUP BY codigo),
+d AS (SELECT codigo, rule, count(*) AS defective FROM b JOIN f USING (row_id) GROUP BY codigo, rule),
+o AS (SELECT rule, count(*) / (SELECT count(*) FROM investment_projects) AS overall FROM f GROUP BY rule)
+SELECT d.codigo, d.rule, name, records, defective, defective / records, overall
+FROM d JOIN n ON d.codigo IS NOT DISTINCT FROM n.codigo JOIN o USING (rule)
+LEFT JOIN (SELECT codigo, name FROM ({ORGANIZATION_DIMENSION_SQL})) g ON g.codigo = d.codigo
+"""

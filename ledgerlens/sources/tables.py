@@ -41,7 +41,7 @@ def with_appended(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     if not path_exists(spark, path):
         return table
-    return table.unionByName(spark.read.schema(table.schema).parquet(path))
+    return table.unionByName(spark.read.schema(table.schema).parquet(path).select(*table.columns))
 
 
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:

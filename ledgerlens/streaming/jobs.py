@@ -161,13 +161,16 @@ def run_geocode_cache_updates(
 ) -> DataFrame:
     """Grow the direct geocoder's cache from streamed replies: per batch, each
     postcode's earliest reply becomes an entry unless the cache as grown so far has
-    one; one append per batch to the updates folder, which is never overwritten.
+    one; one append per batch to the updates folder, which is never overwritten. Its rows
+    have the columns of ``cache``, so that it counts as part of the cache table;
+    ``cached_at`` is when the provider answered.
 
     Entries are stored bucketed by a hash of the postcode, and each batch looks up
     only the buckets of its own postcodes (dynamic partition pruning on the join),
     so a batch does not rescan everything appended before it."""
     updates = os.path.join(work, "updates")
     bucket = F.pmod(F.xxhash64(F.col("postcode")), F.lit(KEY_BUCKETS))
+    last_batch = cache.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
     base_keys = cache.where(F.col("provider") == "direct").select("postcode").distinct().transform(materialize)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -186,14 +189,17 @@ def run_geocode_cache_updates(
             asked = earliest.select("bucket", "postcode")
             known = spark.read.parquet(updates).select("bucket", "postcode").join(asked, ["bucket", "postcode"], "left_semi")
             fresh = fresh.join(known, ["bucket", "postcode"], "left_anti")
-        fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).transform(materialize)
+        fresh = fresh.select(
+            F.lit("direct").alias("provider"), "postcode", "lat", "lon", "status",
+            F.lit(last_batch + 1 + batch_id).cast("long").alias("batch_id"), F.col("fetched_at").alias("cached_at"), "bucket",
+        ).transform(materialize)
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("bucket").parquet(updates)
 
     _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
     if not path_exists(spark, updates):
         return spark.createDataFrame([], "postcode string, lat double, lon double, status string, fetched_at timestamp_ntz")
-    return spark.read.parquet(updates).select("postcode", "lat", "lon", "status", F.col("fetched_at").cast("timestamp_ntz"))
+    return spark.read.parquet(updates).select("postcode", "lat", "lon", "status", F.col("cached_at").cast("timestamp_ntz").alias("fetched_at"))
 
 
 # ---------------------------------------------------------------- false duplicates

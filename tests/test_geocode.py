@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import replies
 from ledgerlens.operators import geocode as geo
+from ledgerlens.plans import geocoding
+from ledgerlens.sources.tables import read_table
 
 T0 = dt.datetime(2024, 9, 2, 10, 0, 0)
 CACHE = "provider string, postcode string, lat double, lon double, status string, batch_id bigint, cached_at timestamp_ntz"
@@ -197,3 +200,29 @@ def test_new_results_are_cached_once(spark, sf001, tmp_dir, job, cached):
         before = first[row_id]
         assert (row["lat"], row["lon"], row["status"]) == (before["lat"], before["lon"], before["status"])
         assert row["from_cache"] == (before["from_cache"] or row["cep"] in new)
+
+
+def test_rare_replies(spark):
+    """Replies made up for the test: whole text must be JSON, and numbers must be numbers."""
+    bodies = {"[]": "not_found", '{"a":1} junk': "error", '{"a":1}': "not_found", '{"features":null}': "not_found", "oops": "error", "": "error"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select("body", replies.feature_parts(F.lit(200), F.col("body"))[0]).collect()
+    assert {r[0]: r[1] for r in got} == bodies
+    values = {'"NaN"': None, '"1.5d"': None, '" -15.5 "': -15.5, "1e1": 10.0, '"7."': 7.0, "null": None, '"Infinity"': None}
+    hits = spark.createDataFrame([(v, f'[{{"lat": {v}, "lon": 2}}]') for v in values], "v string, body string")
+    got = {r[0]: (r[1], r[2]) for r in hits.select("v", *replies.place_parts(F.lit(200), F.col("body"))[1:3]).collect()}
+    assert got == {v: ("error" if n is None else "ok", n) for v, n in values.items()}
+
+
+def test_refreshed_cache_answers_the_next_run(spark, sf0001, tmp_dir):
+    new = geocoding.refresh_geocode_cache(spark, sf0001, f"{tmp_dir}/cache").collect()
+    cache = read_table(spark, sf0001, "geocode_cache")
+    stored = {(r.provider, r.postcode) for r in cache.collect()}
+    keys = [(r.provider, r.postcode) for r in new]
+    assert new and len(keys) == len(set(keys)) and not stored & set(keys)
+    assert {r.batch_id for r in new} == {cache.agg(F.max("batch_id")).first()[0] + 1}
+    for provider, job in (("two_hop", geocoding.geocode_postcodes_two_hop), ("direct", geocoding.geocode_postcodes_direct)):
+        savable = ("ok", "not_found", "error") if provider == "direct" else ("ok", "not_found")
+        want = {(r.cep, r.lat, r.lon, r.status) for r in job(spark, sf0001).collect() if not r.from_cache and r.status in savable}
+        assert {(r.postcode, r.lat, r.lon, r.status) for r in new if r.provider == provider} == want
+    assert geocoding.refresh_geocode_cache(spark, sf0001, f"{tmp_dir}/cache").count() == 0

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+from ledgerlens.sources.tables import read_table, with_appended
 from ledgerlens.streaming import jobs
 
 T0 = dt.datetime(2024, 9, 2, 10, 0, 0)
@@ -69,3 +70,24 @@ def test_fetch_counts_include_late_rows_once(spark, tmp_dir):
     counts = jobs.run_fetch_status_counts(spark, source, work, schema)  # restart: nothing new
     got = sorted((r["window_start"], r["http_status"], r["attempts"], r["pages"]) for r in counts.collect())
     assert got == [(late.replace(minute=0), 429, 1, 1), (T0, 200, 2, 2)]
+
+
+def test_cache_updates_are_cache_rows_and_survive_a_restart(spark, sf0001, tmp_dir):
+    source, work = f"{tmp_dir}/source", f"{tmp_dir}/work"
+    os.makedirs(source)
+    schema = "postcode string, http_status int, fetched_at timestamp_ntz, body string"
+    cache = read_table(spark, sf0001, "geocode_cache")
+
+    def reply(code, hour, lat):
+        return code, 200, T0 + dt.timedelta(hours=hour), json.dumps({"features": [{"geometry": {"coordinates": [1, lat]}}]})
+
+    stored = cache.where("provider = 'direct'").first().postcode
+    parsed = spark.createDataFrame([], schema).schema
+    _write_batches(spark, source, [[reply("new-1", 0, 5), reply(stored, 0, 5)], [reply("new-1", 1, 6), reply("new-2", 1, 7)]], schema)
+    jobs.run_geocode_cache_updates(spark, source, work, parsed, cache)
+    _write_batches(spark, source, [[reply("new-2", 2, 8), reply("new-3", 2, 9)]], schema)
+    again = jobs.run_geocode_cache_updates(spark, source, work, parsed, cache)
+    assert sorted((r.postcode, r.lat) for r in again.collect()) == [("new-1", 5.0), ("new-2", 7.0), ("new-3", 9.0)]
+    grown = with_appended(cache, f"{work}/updates")
+    assert grown.columns == cache.columns and grown.count() == cache.count() + 3
+    assert grown.where("postcode like 'new-%'").agg({"batch_id": "min"}).first()[0] > cache.agg({"batch_id": "max"}).first()[0]

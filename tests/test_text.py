@@ -58,3 +58,12 @@ def test_typing_composes_decomposed_text(spark):
     got = {r["row_id"]: (r["name"], r["uf"], r["natureza"]) for r in type_columns(df).collect()}
     assert got[1] == ("Ação Social", "DF", "Ω")
     assert got[2] == ("Plain", "DF", "x")
+
+
+def test_forms_of_one_text_fold_alike(spark):
+    # Every script whose letters have a composed and a decomposed form.
+    texts = ["각하 한글 가", "한국어 abc", "がぎ", "Å Ω", "\U0001d15e", "ὰᾳ", "क़", "יִ", "ấ"]
+    forms = [unicodedata.normalize(form, t) for t in texts for form in ("NFC", "NFD")]
+    got = [r[0] for r in spark.createDataFrame(list(enumerate(forms)), "i int, t string").orderBy("i").select(fold(F.col("t"))).collect()]
+    assert got[::2] == got[1::2]
+    assert len(set(got)) == len(texts)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -203,6 +203,56 @@ def deduplicate(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     return df.join(copies.select(ROW_ID), ROW_ID, "left_anti")
 
 
+def _of_list(number: int) -> Callable[[Column], Column]:
+    return lambda element: element["list"] == number
+
+
+def merge_variants(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+    """One row per group of rows with equal scalars, and ``merged_rows``, how many it had.
+    ``row_id`` is the group's smallest. Each list holds every distinct element of the group
+    once, in order of first appearance; it is null only if it is null in all rows.
+
+    Most rows have no equal and stay where they are. Elements are gathered from one row of
+    each variant, so copies add nothing to what a group brings together."""
+    lists = list_columns_of(df, lists)
+    variants = copy_groups(df, lists).withColumn("_id", F.col("_first")[ROW_ID])
+    groups = variants.groupBy("_scalar_sig").agg(
+        F.min("_id").alias("_smallest"), F.sum("n_full").alias("merged_rows"), F.count(F.lit(1)).alias("_variants")
+    )
+    repeated = groups.where("merged_rows > 1").transform(materialize)
+    rows = with_signatures(df, lists).select(ROW_ID, "_scalar_sig").join(repeated, "_scalar_sig").transform(materialize)
+
+    varied = variants.join(repeated.where("_variants > 1").select("_scalar_sig", "_smallest"), "_scalar_sig")
+    source = df.select(ROW_ID, *lists).join(varied.select(F.col("_id").alias(ROW_ID), "_smallest"), ROW_ID)
+
+    def cells(number: int, name: str) -> Column:
+        def cell(place: Column, value: Column) -> Column:
+            return F.struct(F.lit(number).alias("list"), place.cast("int").alias("place"), value.alias("value"))
+
+        # An empty text marks a list that is there, with or without elements.
+        there = F.array(cell(F.lit(-1), F.lit("")))
+        own = F.transform(name, lambda e, i: cell(i, F.coalesce(F.to_json(e, _JSON_OPTS), F.lit("null"))))
+        return F.coalesce(F.concat(there, own), F.array().cast("array<struct<list: int, place: int, value: string>>"))
+
+    elements = source.select("_smallest", ROW_ID, F.explode(F.concat(*[cells(i, c) for i, c in enumerate(lists)])).alias("_c"))
+    first = F.struct(ROW_ID, "_c.place")
+    elements = elements.groupBy("_smallest", "_c.list", "_c.value").agg(F.min(first).alias("first"))
+    gathered = elements.groupBy(F.col("_smallest").alias(ROW_ID)).agg(F.array_sort(F.collect_list(F.struct("first", "list", "value"))).alias("_all"))
+
+    out = (
+        df.join(rows.where(F.col(ROW_ID) != F.col("_smallest")).select(ROW_ID), ROW_ID, "left_anti")
+        .join(repeated.select(F.col("_smallest").alias(ROW_ID), "merged_rows"), ROW_ID, "left")
+        .join(gathered, ROW_ID, "left")
+    )
+    merged = {}
+    for i, name in enumerate(lists):
+        own = F.filter("_all", _of_list(i))
+        texts = F.transform(F.filter(own, lambda e: e["value"] != ""), lambda e: e["value"])
+        parsed = F.from_json(F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")), df.schema[name].dataType)
+        merged[name] = F.when(F.col("_all").isNull(), F.array_distinct(name)).when(F.size(own) > 0, parsed)
+    return out.withColumns(merged).select(*df.columns, F.coalesce("merged_rows", F.lit(1)).cast("long").alias("merged_rows"))
+
+
 def flagged_rows_once(df: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """False-duplicate rows materialised in the checkpoint folder, for jobs that use
     them in several branches (the signatures are then computed once)."""

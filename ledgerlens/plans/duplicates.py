@@ -148,6 +148,11 @@ def differing_list_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def merge_false_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that agree on every scalar merged into one that loses no list element."""
+    return dup.merge_variants(projects(spark, base_dir))
+
+
 def conflict_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The differing list values of each flagged id side by side, record by record."""
     return dup.conflict_values(projects(spark, base_dir))

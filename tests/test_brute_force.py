@@ -8,7 +8,9 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
+from ledgerlens.operators import duplicates as dup
 from ledgerlens.plans import analysis, cleaning, duplicates, geocoding
 from tests.conftest import duck, rows_of
 
@@ -108,3 +110,22 @@ def test_embedding_map_orders_components(spark, sf001):
     var_y = sum((y - mean_y) ** 2 for y in ys)
     assert len(rows) == len(_projects(sf001)) and var_x >= var_y > 0
     assert abs(mean_x) < 1e-6 and abs(mean_y) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_merged_records_lose_no_element(spark, request, folder):
+    rows = sorted(_projects(request.getfixturevalue(folder)), key=lambda r: r["row_id"])
+    groups = defaultdict(list)
+    for r in rows:
+        groups[repr([v for c, v in r.items() if c != "row_id" and c not in LISTS])].append(r)
+    want = {}
+    for members in groups.values():
+        merged = dict(members[0])
+        for c in LISTS:
+            found = {json.dumps(e): e for r in members for e in r[c] or []}
+            merged[c] = list(found.values()) if any(r[c] is not None for r in members) else None
+        want[merged["row_id"]] = merged | {"merged_rows": len(members)}
+    once = duplicates.merge_false_duplicates(spark, request.getfixturevalue(folder))
+    assert {r["row_id"]: r.asDict(recursive=True) for r in once.collect()} == want
+    again = dup.merge_variants(once.drop("merged_rows"))
+    assert {r["row_id"]: r.asDict(recursive=True) for r in again.collect()} == {k: r | {"merged_rows": 1} for k, r in want.items()}

@@ -256,6 +256,23 @@ def _components(links: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
+def _merged(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The components after more links, or None if these join no two of them. Only the
+    components that a link joins are nodes of the graph to solve, not their documents."""
+    for x in "ab":
+        place = components.select(F.col("doc_id").alias(x), F.col("component_id").alias(f"{x}_component"))
+        links = links.join(place, x, "left").withColumn(x, F.coalesce(f"{x}_component", x)).drop(f"{x}_component")
+    joins = scratch.store(links.where("a != b").distinct())
+    if joins.isEmpty():
+        return None
+    moved = scratch.store(_components(joins)).withColumnsRenamed({"doc_id": "old", "component_id": "new"})
+    placed = components.withColumnRenamed("component_id", "old").join(moved, "old", "left")
+    placed = placed.select("doc_id", F.coalesce("new", "old").alias("component_id"))
+    # Documents that had no link so far stood for themselves.
+    single = moved.select(F.col("old").alias("doc_id"), F.col("new").alias("component_id"))
+    return scratch.store(placed.unionByName(single.join(components, "doc_id", "left_anti")))
+
+
 def _open_entries(stars: DataFrame, components: DataFrame) -> DataFrame:
     """Entries ``(key, doc_id, component)`` of the lists whose members, apart from the
     first, lie in different components: all their pairs with the first were compared."""
@@ -281,13 +298,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links of at least ``percent`` percent Jaccard similarity, itself included).
 
     Null, empty and blank texts have an empty set and link with nothing. Rows that share a
-    ``doc_id`` count as one node of the graph: what one of them links with, all do. Other
+    ``doc_id`` count as one node of the graph: what one of them links with, all do. A row
+    without an id links nothing; it takes the component of an equal set, else null. Other
     columns are ignored; an empty table gives an empty result."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "text")
     with Scratch(spark, "set-join") as scratch:
         keyed = scratch.store(_keys_of_sets(docs, width, percent))
-        filled = keyed.where("n > 0")
+        filled = keyed.where("n > 0 and doc_id is not null")
         equal = scratch.store(
             filled.groupBy("n", "fingerprint").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("copies"))
         )
@@ -306,7 +324,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             return _linked(pairs.where(_may_link(percent)), docs, width, percent, scratch)
 
         links = links_among(stars.select("a", "b").distinct())
-        components = scratch.store(_components(links))
+        components = scratch.store(_components(links))  # later links only join these
         many, attempt, found = PAIRS_PER_DOCUMENT * equal.count(), 0, True
         while crossing := _crossing_pairs(left := scratch.store(_open_entries(stars, components))):
             if all_pairs := crossing <= many or not found:
@@ -316,12 +334,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             else:
                 order = left.repartition("key").sortWithinPartitions("key", F.xxhash64("doc_id", F.lit(attempt)))
                 more = links_among(_pairs_in_lists(order.select("key", "doc_id"), neighbours=True).select("a", "b").distinct())
-            before, links = components, links.unionByName(more)
-            components = scratch.store(_components(links))
+            merged = _merged(components, more, scratch)
+            components, found, attempt = components if merged is None else merged, merged is not None, attempt + 1
             if all_pairs:
                 break
-            merged = components.join(before, ["doc_id", "component_id"], "left_anti")
-            found, attempt = not merged.isEmpty(), attempt + 1
         # Copies follow the document that stood for them.
         groups = equal.join(components.withColumnRenamed("doc_id", "a"), "a", "left").select(
             "n", "fingerprint", F.coalesce("component_id", "a").alias("component_id")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.postcode import without_hyphens
+from ledgerlens.functions.postcode import eight_digit_code, without_hyphens
 from ledgerlens.functions.replies import (
     ERROR,
     NOT_FOUND,
@@ -33,7 +33,8 @@ from ledgerlens.functions.replies import (
     json_text,
     place_parts,
 )
-from ledgerlens.functions.text import strip_ws
+from ledgerlens.functions.text import fold, strip_ws
+from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.session import materialize
 
 TWO_HOP, DIRECT = "two_hop", "direct"
@@ -159,6 +160,32 @@ def classify_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
+def recovered_postcodes(df: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The postcode of records without a usable one, by their written address:
+    ``(row_id, idUnico, endereco, candidates, recovered_cep)``.
+
+    An address matches where street and district are the same but for case, accents and
+    spacing. One that several postcodes share gives their number and no postcode."""
+    lost = df.where(eight_digit_code(F.col("cep")).isNull() & (strip_ws(F.col("endereco")) != ""))
+    latest = latest_reply(classify_addresses(addresses.where(F.col("postcode").rlike("^[0-9]{8}$"))), "postcode")
+    known = (
+        latest.where((F.col("outcome") == OK) & (strip_ws(F.col("street")) != "") & (F.col("district") != ""))
+        .groupBy(fold(F.concat_ws(", ", "street", "district")).alias("address"))
+        .agg(F.count(F.lit(1)).alias("found"), F.min("postcode").alias("first"))
+    )
+    return (
+        lost.select(ROW_ID, KEY, "endereco", fold(F.col("endereco")).alias("address"))
+        .join(known, "address", "left")
+        .select(
+            ROW_ID,
+            KEY,
+            "endereco",
+            F.coalesce("found", F.lit(0)).alias("candidates"),
+            F.when(F.col("found") == 1, F.col("first")).alias("recovered_cep"),
+        )
+    )
+
+
 def classify_features(features: DataFrame) -> DataFrame:
     outcome, lat, lon = feature_parts(F.col("http_status"), F.col("body"))
     return features.select(

@@ -116,3 +116,41 @@ def outliers(df: DataFrame, value: str, group: str, reach: float = 1.5) -> DataF
     side = F.when(F.col(value) < F.col("_q1") - margin, "low").when(F.col(value) > F.col("_q3") + margin, "high")
     joined = df.join(quartiles, F.col(group).eqNullSafe(F.col("_group"))).withColumn("side", side)
     return joined.where("side is not null").drop("_group", "_q1", "_q3")
+
+
+def work_periods(df: DataFrame) -> DataFrame:
+    """Unbroken periods of works at each place: ``df(cep, planned_start, planned_end,
+    investment)`` -> ``(cep, period_start, period_end, projects, busiest, total_investment)``.
+
+    Works of one place share a period if they share a day, directly or through others. Starts
+    and ends are summed per place and day before they are put in order, so a place with very
+    many projects has no more rows than its calendar has days."""
+    worked = df.where("cep is not null and planned_start is not null and planned_end >= planned_start")
+    amount = F.coalesce(F.col("investment").cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+
+    def event(day: str, came: int) -> Column:
+        kind = [F.lit(came).alias("came"), F.lit(1 - came).alias("went")]
+        return F.struct(F.col(day).alias("day"), *kind, (amount if came else amount * 0).cast("decimal(38,2)").alias("amount"))
+
+    days = (
+        worked.select("cep", F.inline(F.array(event("planned_start", 1), event("planned_end", 0))))
+        .groupBy("cep", "day", (F.col("came") == 0).alias("leaving"))
+        .agg(F.sum("came").alias("came"), F.sum("went").alias("went"), F.sum("amount").alias("amount"))
+    )
+    # The last day counts as a day of works, so those that end leave after those that start.
+    order = Window.partitionBy("cep").orderBy("day", "leaving")
+    change = F.col("came") - F.col("went")
+    return (
+        days.withColumn("under_way", F.sum(change).over(order))
+        .withColumn("opens", (F.col("under_way") == F.col("came")) & ~F.col("leaving"))
+        .withColumn("period", F.count_if("opens").over(order))
+        .groupBy("cep", "period")
+        .agg(
+            F.min("day").alias("period_start"),
+            F.max("day").alias("period_end"),
+            F.sum("came").alias("projects"),
+            F.max("under_way").alias("busiest"),
+            F.sum("amount").cast("decimal(38,2)").alias("total_investment"),
+        )
+        .drop("period")
+    )

@@ -142,6 +142,11 @@ def classify_address_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def recover_missing_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postcodes of projects registered without a usable one, found by their address."""
+    return geo.recovered_postcodes(projects(spark, base_dir), read_table(spark, base_dir, ADDRESS_REPLIES))
+
+
 def classify_feature_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every direct-geocoder reply classified, its point as latitude, longitude."""
     return geo.classify_features(read_table(spark, base_dir, FEATURE_REPLIES)).select(
@@ -398,6 +403,20 @@ SELECT postcode, fetched_at, http_status, outcome,
 FROM a
 """
 
+_COMPARABLE = "trim(regexp_replace(lower(strip_accents({0})), '[\\s\\pZ]+', ' ', 'g'))"
+
+RECOVER_MISSING_POSTCODES_SQL = (
+    "WITH l AS (" + _LATEST_SQL.format(table="address_replies", key="postcode") + "), a AS ("
+    + _ADDRESS_CLASSIFIED.format(source="l") + f"""), k AS (
+  SELECT postcode, {_COMPARABLE.format("s || ', ' || b")} AS address FROM a
+  WHERE outcome = 'ok' AND regexp_full_match(postcode, '[0-9]{{8}}') AND regexp_matches(s, '[^\\s\\pZ]') AND regexp_matches(b, '[^\\s\\pZ]')
+)
+SELECT row_id, idUnico, endereco, count(postcode), CASE WHEN count(postcode) = 1 THEN min(postcode) END
+FROM investment_projects LEFT JOIN k ON address = {_COMPARABLE.format("endereco")}
+WHERE NOT coalesce(regexp_full_match(regexp_replace(cep, '[-.]', '', 'g'), '[0-9]{{8}}'), false) AND regexp_matches(endereco, '[^\\s\\pZ]')
+GROUP BY ALL
+""")
+
 BUILD_ADDRESS_QUERIES_SQL = (
     "WITH l AS (" + _LATEST_SQL.format(table="address_replies", key="postcode") + "), a AS ("
     + _ADDRESS_CLASSIFIED.format(source="l") + """)

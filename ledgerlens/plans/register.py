@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import history, quality, relational, spread, sync
-from ledgerlens.operators.clean import clean_projects
+from ledgerlens.operators import explain, history, quality, relational, spread, sync
+from ledgerlens.operators.clean import clean_projects, type_columns
 from ledgerlens.operators.duplicates import deduplicate
 from ledgerlens.plans.analysis import organization_identity_groups
 from ledgerlens.plans.cleaning import ORGANIZATION_DIMENSION_SQL, TYPE_PROJECT_COLUMNS_SQL
@@ -72,6 +72,36 @@ def investment_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(ROW_ID, KEY, "type_id", "investment", F.pow(F.lit(10.0), "median").alias("typical_investment"), "side")
 
 
+def site_work_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When works overlap at one postcode: each unbroken period, and how busy it gets."""
+    df = projects(spark, base_dir)
+    typed = type_columns(df).select(ROW_ID, "cep", "planned_start", "planned_end", "investment")
+    return spread.work_periods(typed.join(history.current_records(df).select(ROW_ID), ROW_ID, "left_semi"))
+
+
+def attribute_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each pair of project attributes goes together."""
+    df = projects(spark, base_dir)
+    rows = clean_projects(df).join(explain.first_ids(df), ROW_ID)
+    return explain.associations(rows, ["uf", "situacao", "natureza", "is_bim", "axis", "type", "subtype"])
+
+
+def axis_distinctive_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that set the projects of each thematic axis apart from all others."""
+    rows = deduplicate(projects(spark, base_dir)).withColumn("axes", F.col("eixos.id"))
+    found = explain.distinctive_words(rows, ["name", "descricao"], "axes")
+    return found.withColumnsRenamed({"group": "axis_id", "group_rows": "axis_rows"})
+
+
+def investment_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How planned investment varies with duration, kind and axis, the others held equal."""
+    df = projects(spark, base_dir)
+    rows = clean_projects(df).join(explain.first_ids(df), ROW_ID)
+    rows = rows.where("investment > 0 and planned_days >= 0 and natureza is not null and axis is not null")
+    size = F.log10(F.col("investment").cast("double"))
+    return explain.drivers(rows.select("natureza", "axis", size.alias("size"), (F.col("planned_days") / 365).alias("years")))
+
+
 def plan_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projects whose planned investment or end differs between two downloads."""
     return history.plan_revisions(projects(spark, base_dir), read_table(spark, base_dir, REDOWNLOADED))
@@ -141,6 +171,58 @@ SELECT month, count(*) FILTER (WHERE s = month), count(*) FILTER (WHERE e = mont
 FROM m LEFT JOIN c ON month BETWEEN s AND e GROUP BY month
 """
 
+SITE_WORK_PERIODS_SQL = f"""
+WITH p AS (
+  SELECT t.row_id, t.cep, planned_start AS s, planned_end AS e, t.investment
+  FROM ({TYPE_PROJECT_COLUMNS_SQL}) t JOIN ({CURRENT_PROJECTS_SQL}) c USING (row_id) WHERE t.cep IS NOT NULL AND planned_end >= planned_start
+), o AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY cep ORDER BY s, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INT AS opens FROM p
+), g AS (SELECT *, sum(opens) OVER (PARTITION BY cep ORDER BY s, row_id ROWS UNBOUNDED PRECEDING) AS period FROM o),
+b AS (
+  SELECT cep, period, max(n) AS busiest FROM (
+    SELECT d.cep, d.period, d.s, count(*) AS n FROM (SELECT DISTINCT cep, period, s FROM g) d
+    JOIN g ON g.cep = d.cep AND d.s BETWEEN g.s AND g.e GROUP BY ALL) GROUP BY ALL
+)
+SELECT cep, min(s), max(e), count(*), any_value(busiest), coalesce(sum(investment), 0)::DECIMAL(38,2)
+FROM g JOIN b USING (cep, period) GROUP BY cep, period
+"""
+
+_ATTRIBUTES = ["uf", "situacao", "natureza", "is_bim", "axis", "type", "subtype"]
+
+ATTRIBUTE_ASSOCIATIONS_SQL = f"""
+WITH c AS (
+  SELECT t.*, eixos[1].id AS axis, tipos[1].id AS type, subTipos[1].id AS subtype FROM ({_CLEAN}) t JOIN investment_projects USING (row_id)
+), p AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, {a}::VARCHAR AS a, {b}::VARCHAR AS b FROM c WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for i, a in enumerate(_ATTRIBUTES) for b in _ATTRIBUTES[i + 1:])}
+), r AS (SELECT x, y, a, count(*) AS na FROM p GROUP BY ALL), s AS (SELECT x, y, b, count(*) AS nb FROM p GROUP BY ALL),
+n AS (SELECT x, y, count(*) AS n, count(DISTINCT a) AS va, count(DISTINCT b) AS vb FROM p GROUP BY ALL),
+o AS (SELECT x, y, a, b, count(*) AS seen FROM p GROUP BY ALL),
+k AS (
+  SELECT x, y, sum((coalesce(seen, 0) - na * nb / n) ** 2 / (na * nb / n)) AS chi2
+  FROM r JOIN s USING (x, y) JOIN n USING (x, y) LEFT JOIN o USING (x, y, a, b) GROUP BY ALL
+)
+SELECT x, y, n, va, vb, CASE WHEN least(va, vb) > 1 THEN chi2 END, CASE WHEN least(va, vb) > 1 THEN sqrt(chi2 / (n * (least(va, vb) - 1))) END
+FROM n JOIN k USING (x, y)
+"""
+
+AXIS_DISTINCTIVE_WORDS_SQL = f"""
+WITH d AS (
+  SELECT row_id, list_distinct([e.id FOR e IN eixos IF e.id IS NOT NULL]) AS ids,
+         list_distinct(regexp_extract_all(lower(strip_accents(concat_ws(' ', name, descricao))), '\\pL+')) AS words
+  FROM ({DEDUPLICATE_PROJECTS_SQL}) WHERE len([e.id FOR e IN eixos IF e.id IS NOT NULL]) > 0
+), w AS (SELECT row_id, ids, unnest(words) AS word FROM d), a AS (SELECT axis, count(*) AS r FROM (SELECT unnest(ids) AS axis FROM d) GROUP BY ALL),
+t AS (SELECT word, count(*) AS c FROM w GROUP BY ALL), b AS (SELECT axis, word, count(*) AS k FROM (SELECT unnest(ids) AS axis, word FROM w) GROUP BY ALL),
+m AS (SELECT count(*) AS n FROM d), q AS (SELECT axis, word, k, r, c - k AS ko, n - r AS ro, n FROM b JOIN t USING (word) JOIN a USING (axis), m),
+z AS (
+  SELECT *, 2 * (k * ln(k * n / (r * (k + ko))) + CASE WHEN ko > 0 THEN ko * ln(ko * n / (ro * (k + ko))) ELSE 0 END
+    + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - k - ko))) ELSE 0 END
+    + CASE WHEN ro > ko THEN (ro - ko) * ln((ro - ko) * n / (ro * (n - k - ko))) ELSE 0 END) AS score
+  FROM q WHERE k * ro > ko * r
+)
+SELECT axis, row_number() OVER (PARTITION BY axis ORDER BY round(score, 9) DESC, word) AS rank, word, k, r, ko, ro, score FROM z QUALIFY rank <= 20
+"""
+
 PROJECT_MAP_TILES_SQL = f"""
 WITH p AS (
   SELECT cep, investment, lat, lon, radians(lat) AS r FROM ({DEDUPLICATE_PROJECTS_SQL}) JOIN ({COMBINED_PROJECT_COORDINATES_SQL}) USING (row_id)

@@ -31,20 +31,24 @@ def _keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return projects(spark, base_dir).select(F.col("cep").alias("key"))
 
 
-def two_hop_keys(spark: SparkSession, base_dir: str, cache: DataFrame | None = None) -> DataFrame:
-    """Per distinct raw postcode of the projects, the two-hop answer."""
+def two_hop_keys(
+    spark: SparkSession, base_dir: str, cache: DataFrame | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Per distinct raw postcode of the projects, or of ``keys(key)``, the two-hop answer."""
     return geo.resolve_keys_two_hop(
-        _keys(spark, base_dir),
+        _keys(spark, base_dir) if keys is None else keys,
         cache if cache is not None else read_table(spark, base_dir, GEOCODE_CACHE),
         read_table(spark, base_dir, ADDRESS_REPLIES),
         read_table(spark, base_dir, PLACE_REPLIES),
     )
 
 
-def direct_keys(spark: SparkSession, base_dir: str, cache: DataFrame | None = None) -> DataFrame:
-    """Per distinct raw postcode of the projects, the direct geocoder's answer."""
+def direct_keys(
+    spark: SparkSession, base_dir: str, cache: DataFrame | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Per distinct raw postcode of the projects, or of ``keys(key)``, the direct geocoder's answer."""
     return geo.resolve_keys_direct(
-        _keys(spark, base_dir),
+        _keys(spark, base_dir) if keys is None else keys,
         cache if cache is not None else read_table(spark, base_dir, GEOCODE_CACHE),
         read_table(spark, base_dir, FEATURE_REPLIES),
     )
@@ -168,8 +172,8 @@ def build_address_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("postcode", "query", "street_missing")
 
 
-def _reconciled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return geo.reconcile(two_hop_keys(spark, base_dir), direct_keys(spark, base_dir))
+def _reconciled(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    return geo.reconcile(two_hop_keys(spark, base_dir, keys=keys), direct_keys(spark, base_dir, keys=keys))
 
 
 def provider_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,9 +189,10 @@ def provider_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def postcode_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One map point per raw postcode from the reconciled geocoders."""
-    return _reconciled(spark, base_dir).select(F.col("key").alias("cep"), "lat", "lon", "source")
+def postcode_points(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """One map point per raw postcode, of the projects or of ``keys(key)``, from the
+    reconciled geocoders."""
+    return _reconciled(spark, base_dir, keys).select(F.col("key").alias("cep"), "lat", "lon", "source")
 
 
 def combined_project_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from ledgerlens.plans.geocoding import COMBINED_PROJECT_COORDINATES_SQL, postcod
 from ledgerlens.plans.quality import QUALITY_FINDINGS_SQL
 from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.session import materialize, scratch_path
-from ledgerlens.sources.tables import REDOWNLOADED, projects, read_table, read_version, write_version
+from ledgerlens.sources import pages as pg
+from ledgerlens.sources.tables import API_PAGES, REDOWNLOADED, projects, read_table, read_version, write_version
 
 
 def sync_register(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -35,6 +36,42 @@ def sync_register(spark: SparkSession, base_dir: str, target: str | None = None)
     return changes
 
 
+def publish_download(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Turn a finished download into the published register.
+
+    The raw pages are saved under ``<target>/pages`` first. Of equal records the first counts.
+    Those without an id or from another state are set aside with the reason, as a table under
+    ``<target>/rejected``; the others are typed, placed on the map and stored under
+    ``<target>/published``. A rerun replaces both tables by a new version. Returns the rows of
+    both. Without a target a fresh folder is used."""
+    target = target or scratch_path(spark, "publication")
+    latest = pg.latest_good_attempts(read_table(spark, base_dir, API_PAGES))
+    pg.land_pages(latest, f"{target}/pages")
+    landed = pg.read_landed(spark, f"{target}/pages").join(latest.select("page"), "page", "left_semi")
+    # Numbered by page and position, whatever the page size was.
+    records = pg.unwrap_records(landed).withColumn(ROW_ID, F.shiftleft(F.col("page").cast("long"), 32) + F.col("pos"))
+    records = deduplicate(records.drop("page", "pos").transform(materialize))
+    raw = records.select(ROW_ID, F.col("cep").alias("raw_cep"))
+    points = postcode_points(spark, base_dir, raw.select(F.col("raw_cep").alias("key")).where("key is not null"))
+    placed = raw.join(points.withColumnRenamed("cep", "raw_cep"), "raw_cep", "left").drop("raw_cep")
+    rejected = F.when(F.col("id_unico").isNull(), "no_id").when(F.col("uf") != "DF", "other_state")
+    rows = (
+        type_columns(records)
+        .join(placed, ROW_ID)
+        .withColumn("rejected", rejected)
+        .select(
+            F.shiftright(ROW_ID, 32).cast("int").alias("page"),
+            F.col(ROW_ID).bitwiseAND(0xFFFFFFFF).cast("int").alias("pos"),
+            *("id_unico", "name", "situacao", "natureza", "cep", "investment", "planned_start", "planned_end"),
+            *[F.when(F.col("rejected").isNull(), F.col(c)).alias(c) for c in ("lat", "lon", "source")],
+            "rejected",
+        )
+        .transform(materialize)
+    )
+    published = write_version(rows.where("rejected is null"), f"{target}/published")
+    return published.unionByName(write_version(rows.where("rejected is not null"), f"{target}/rejected"))
+
+
 def current_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     """One record per project, from its latest registration."""
     return history.current_records(projects(spark, base_dir))

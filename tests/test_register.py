@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import spread, sync
 from ledgerlens.operators.clean import handle_missing
-from ledgerlens.plans import analysis, cleaning, duplicates, register
+from ledgerlens.plans import analysis, cleaning, duplicates, geocoding, register
 from ledgerlens.schema import RECORD_DDL
 from ledgerlens.sources.tables import projects, read_table, read_version, write_version
 from tests.conftest import duck, rows_of
@@ -114,3 +115,36 @@ def test_missing_values_without_any_value_stay_null(spark):
     rows = spark.createDataFrame([("a", None, None, 1.0), ("b", None, "x", None), (None, 9.0, "y", 100.0), ("c", None, " ", 4.0)], "k string, m double, t string, n double")
     got = handle_missing(rows, {"k": "drop", "m": "median", "t": "?", "n": "median"}, record="filled")
     assert sorted(map(tuple, got.collect())) == [("a", None, "?", 1.0, ["t"]), ("b", None, "x", 2.5, ["n"]), ("c", None, "?", 4.0, ["t"])]
+
+
+def test_published_download_accounts_for_every_record(spark, odd, tmp_dir):
+    got = register.publish_download(spark, odd, tmp_dir).collect()
+    pages = pq.read_table(f"{odd}/api_pages.parquet").to_pylist()
+    latest = {}
+    for page in sorted(pages, key=lambda p: (p["fetched_at"], p["fetch_id"])):
+        try:
+            content = json.loads(page["body"] or "null")["content"]
+        except (ValueError, TypeError, KeyError):
+            continue
+        if page["http_status"] == 200 and isinstance(content, list):
+            latest[page["page"]] = content
+    seen, first = set(), {}
+    for page in sorted(latest):
+        for pos, record in enumerate(latest[page]):
+            text = json.dumps({k: v for k, v in record.items() if v is not None}, sort_keys=True)
+            if text not in seen:
+                first[page, pos] = record
+            seen.add(text)
+    assert {(r.page, r.pos) for r in got} == first.keys()
+    points = {r.cep: (r.lat, r.lon, r.source) for r in geocoding.provider_reconciliation(spark, odd).collect()}
+    for r in got:
+        record = first[r.page, r.pos]
+        if r.rejected is None and record.get("cep") in points:
+            assert (r.lat, r.lon, r.source) == points[record["cep"]]
+        state = (record.get("uf") or "").strip().upper()
+        want = "no_id" if not (record.get("idUnico") or "").strip() else "other_state" if state not in ("", "DF") else None
+        assert r.rejected == want and (r.lat is None or want is None)
+    # A rerun replaces both tables and adds nothing.
+    assert set(register.publish_download(spark, odd, tmp_dir).collect()) == set(got)
+    stored = [read_version(spark, f"{tmp_dir}/{t}").count() for t in ("published", "rejected")]
+    assert stored == [sum(r.rejected is None for r in got), sum(r.rejected is not None for r in got)]

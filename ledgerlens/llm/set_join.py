@@ -21,8 +21,10 @@ links, at last by all pairs that cross components. So a group of thousands of ne
 costs a few pairs per document, and yet no link is lost.
 
 A proposed pair is first judged by two bitmaps in which every element of a set flips one
-bit: linked sets differ in few elements, hence in few bits. Exact intersections decide on
-the pairs that remain.
+bit: linked sets differ in few elements, hence in few bits. What passes is judged again by
+outlines, bitmaps that grow with their sets, since a short bitmap of a large set tells
+nothing. Exact intersections decide on the pairs that remain, which are few, so that few
+whole sets travel.
 """
 
 from __future__ import annotations
@@ -164,8 +166,24 @@ def _set_rows(docs: DataFrame, width: int, make, schema: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {schema}")
 
 
+def outline(elements: np.ndarray) -> bytes:
+    """A bitmap of at least two bits per element, in which every element flips one."""
+    size = 1 << max(6, int(2 * len(elements)).bit_length())
+    odd = np.bincount((elements >> np.uint64(7)) & np.uint64(size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """In how many bits two outlines differ, the longer one folded to the other's length.
+    The sets differ in as many elements at least."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.unpackbits(a ^ b).sum())
+
+
 def _keys_of_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``n``, ``fingerprint`` and bitmap of each document's set, and its ``keys``."""
+    """``n``, ``fingerprint``, bitmap and outline of each document's set, and its ``keys``."""
     keys = SetKeys(percent)
 
     def bitmap(elements):
@@ -178,11 +196,12 @@ def _keys_of_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             "n": pa.array([len(s) for s in sets], pa.int64()),
             "fingerprint": _long(np.array(codes, np.uint64)),
             **dict(zip(BITMAP, map(pa.array, np.array([bitmap(s) for s in sets]).T))),
+            "outline": pa.array([outline(s) for s in sets], pa.binary()),
             "keys": _long_lists([keys(s) for s in sets]),
         }
 
     bits = "".join(f"{b} long, " for b in BITMAP)
-    return _set_rows(docs, width, make, f"n long, fingerprint long, {bits}keys array<long>")
+    return _set_rows(docs, width, make, f"n long, fingerprint long, {bits}outline binary, keys array<long>")
 
 
 def _pairs_in_lists(entries: DataFrame, neighbours: bool) -> DataFrame:
@@ -226,9 +245,26 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose outlines allow the similarity."""
+
+    def run(batches):
+        for batch in batches:
+            sizes = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            sides = zip(batch.column("a_outline").to_pylist(), batch.column("b_outline").to_pylist())
+            differ = np.array([differing_bits(*both) for both in sides], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * differ <= (100 - percent) * sizes))
+
+    for x in "ab":
+        pairs = pairs.join(_side(outlines, x), x)
+    return pairs.mapInArrow(run, "a long, b long")
+
+
+def _linked(
+    pairs: DataFrame, docs: DataFrame, outlines: DataFrame, width: int, percent: int, scratch: Scratch
+) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity, by exact intersection."""
-    pairs = scratch.store(pairs.select("a", "b").distinct())
+    pairs = scratch.store(_alike(pairs.select("a", "b").distinct(), outlines, percent).distinct())
     # Stored first, so that Spark knows its size and can spare the texts a shuffle.
     listed = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = scratch.store(
@@ -303,25 +339,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     columns are ignored; an empty table gives an empty result."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    with Scratch(spark, "set-join") as scratch:
-        keyed = scratch.store(_keys_of_sets(docs, width, percent))
+    with Scratch(spark, "set-join") as scratch, Scratch(spark, "set-join-keys") as keys:
+        with_keys = keys.store(_keys_of_sets(docs, width, percent))
+        keyed = scratch.store(with_keys.drop("keys"))
         filled = keyed.where("n > 0 and doc_id is not null")
         equal = scratch.store(
             filled.groupBy("n", "fingerprint").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("copies"))
         )
         entries = (
-            filled.join(equal.select("n", "fingerprint", F.col("a").alias("doc_id")), ["n", "fingerprint", "doc_id"], "left_semi")
+            with_keys.join(equal.select("n", "fingerprint", F.col("a").alias("doc_id")), ["n", "fingerprint", "doc_id"], "left_semi")
             .select(F.explode("keys").alias("key"), "doc_id")
             .repartition("key")
             .sortWithinPartitions("key", "doc_id")
         )
         stars = scratch.store(_pairs_in_lists(entries, neighbours=False))
+        keys.clear()  # by far the largest table
         shapes = keyed.select("doc_id", "n", *BITMAP)
+        outlines = keyed.select("doc_id", "n", "outline")
 
         def links_among(pairs):
             for x in "ab":
                 pairs = pairs.join(_side(shapes, x), x)
-            return _linked(pairs.where(_may_link(percent)), docs, width, percent, scratch)
+            return _linked(pairs.where(_may_link(percent)), docs, outlines, width, percent, scratch)
 
         links = links_among(stars.select("a", "b").distinct())
         components = scratch.store(_components(links))  # later links only join these
@@ -330,7 +369,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             if all_pairs := crossing <= many or not found:
                 one, other = (_side(left.join(shapes, "doc_id"), x) for x in "ab")
                 pairs = one.join(other, "key").where(F.col("a_component") < F.col("b_component"))
-                more = _linked(pairs.where(_may_link(percent)), docs, width, percent, scratch)
+                more = _linked(pairs.where(_may_link(percent)), docs, outlines, width, percent, scratch)
             else:
                 order = left.repartition("key").sortWithinPartitions("key", F.xxhash64("doc_id", F.lit(attempt)))
                 more = links_among(_pairs_in_lists(order.select("key", "doc_id"), neighbours=True).select("a", "b").distinct())

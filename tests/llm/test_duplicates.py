@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.line_dedup import remove_repeated_passages
-from ledgerlens.llm.set_join import _merged, near_duplicate_groups
+from ledgerlens.llm.set_join import _merged, differing_bits, near_duplicate_groups, outline
 from ledgerlens.llm.storage import Scratch
 
 SCHEMA = "doc_id long, text string, hash string, n long"
@@ -44,6 +46,16 @@ def test_near_duplicates_equal_brute_force(spark):
     ]
 
 
+def test_outlines_tell_large_sets_apart_and_lose_no_link():
+    rng = np.random.default_rng(3)
+    for size in (3, 100, 2000, 20_000):
+        one, other = (rng.integers(0, 1 << 63, size, dtype=np.uint64) for _ in range(2))
+        near = np.concatenate([one[size // 10 :], other[: size // 50]])
+        assert differing_bits(outline(one), outline(near)) <= size // 10 + size // 50
+        # Linked at 80 percent, sets differ in a ninth of their elements at most.
+        assert size < 100 or 9 * differing_bits(outline(one), outline(other)) > 2 * size
+
+
 def test_rows_without_id_stay_in_the_result(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (None, "d e f"), (None, None)], "doc_id long, text string")
     got = near_duplicate_groups(docs, width=3, percent=90).collect()

@@ -15,6 +15,7 @@ import pytest
 
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.ordered import exact_quantiles, previous_in_group, running_before
+from ledgerlens.operators import similarity
 from ledgerlens.operators.similarity import near_duplicate_pairs
 from ledgerlens.plans import analysis
 
@@ -272,3 +273,18 @@ def test_exploratory_maps_cover_rows(spark, sf001, job):
     out = getattr(analysis, job)(spark, sf001)
     ids = [r["row_id"] for r in out.select("row_id").collect()]
     assert len(ids) == len(set(ids)) > 0
+
+
+def test_near_duplicate_pairs_come_out_once_without_a_shuffle_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 2)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join(words[1:]), " ".join(words[:20])]
+    rows = [(i, f"id{i % 4}", texts[i % 3]) for i in range(30)]
+    pairs = near_duplicate_pairs(spark.createDataFrame(rows, "row_id long, idUnico string, descricao string"), "row_id", "idUnico", "descricao")
+    near = {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0, (0, 1): 39 / 40}
+    want = [
+        (a, b, near[kinds]) for b in range(30) for a in range(b)
+        if a % 4 != b % 4 and (kinds := tuple(sorted((a % 3, b % 3)))) in near
+    ]
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(want)
+    assert not pairs._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")

@@ -5,7 +5,8 @@ Each job reads a folder of files as a stream, processes every micro-batch with
 stop resumes where it left off. Every batch writes what it adds under a folder named
 for its batch id (or skips rows it has already written), so replaying a batch after
 a failure writes nothing twice. ``run_*`` functions drain the stream with an
-``availableNow`` trigger and return the job's result as a batch DataFrame.
+``availableNow`` trigger and return the job's result as a batch DataFrame;
+``max_files`` is how many files a batch takes, each at least one task's work.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LANDED_DDL = "body_hash string, page_size int, body string, page int"
 STATES_DDL = "key string, flagged_rows bigint, first_row_id bigint, batch_id int"
 
 
-def _drain(stream: DataFrame, handler, checkpoint: str, max_files: int = 1) -> None:
+def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -64,7 +65,9 @@ def deduplicated_attempts(stream: DataFrame, lateness: str = "7 days") -> DataFr
 # ---------------------------------------------------------------- fetch counts
 
 
-def run_fetch_status_counts(spark: SparkSession, source: str, work: str, schema: StructType) -> DataFrame:
+def run_fetch_status_counts(
+    spark: SparkSession, source: str, work: str, schema: StructType, max_files: int = 1
+) -> DataFrame:
     """Attempts per hour window and status, and distinct pages among them.
 
     Each batch appends its partial counts per (hour, status, page) under its batch
@@ -82,7 +85,7 @@ def run_fetch_status_counts(spark: SparkSession, source: str, work: str, schema:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(partials)
 
-    stream = deduplicated_attempts(file_stream(spark, source, schema))
+    stream = deduplicated_attempts(file_stream(spark, source, schema, max_files))
     _drain(stream, handle, os.path.join(work, "checkpoint"))
     return fetch_status_counts_result(spark, partials)
 
@@ -98,7 +101,9 @@ def fetch_status_counts_result(spark: SparkSession, partials: str) -> DataFrame:
 # ---------------------------------------------------------------- landed pages
 
 
-def run_landed_pages(spark: SparkSession, source: str, work: str, schema: StructType) -> DataFrame:
+def run_landed_pages(
+    spark: SparkSession, source: str, work: str, schema: StructType, max_files: int = 1
+) -> DataFrame:
     """Land good attempts as they arrive, partitioned by page. A body identical to
     one already landed for its page is not landed again; every good attempt is
     still logged as a version (page, attempt, body hash), so a page whose body
@@ -132,7 +137,7 @@ def run_landed_pages(spark: SparkSession, source: str, work: str, schema: Struct
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("page").parquet(landing)
 
-    stream = deduplicated_attempts(file_stream(spark, source, schema))
+    stream = deduplicated_attempts(file_stream(spark, source, schema, max_files))
     _drain(stream, handle, os.path.join(work, "checkpoint"))
     return landed_pages_result(spark, landing, versions)
 
@@ -157,7 +162,7 @@ def landed_pages_result(spark: SparkSession, landing: str, versions: str) -> Dat
 
 
 def run_geocode_cache_updates(
-    spark: SparkSession, source: str, work: str, schema: StructType, cache: DataFrame
+    spark: SparkSession, source: str, work: str, schema: StructType, cache: DataFrame, max_files: int = 1
 ) -> DataFrame:
     """Grow the direct geocoder's cache from streamed replies: per batch, each
     postcode's earliest reply becomes an entry unless the cache as grown so far has
@@ -196,7 +201,7 @@ def run_geocode_cache_updates(
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("bucket").parquet(updates)
 
-    _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
+    _drain(file_stream(spark, source, schema, max_files), handle, os.path.join(work, "checkpoint"))
     if not path_exists(spark, updates):
         return spark.createDataFrame([], "postcode string, lat double, lon double, status string, fetched_at timestamp_ntz")
     return spark.read.parquet(updates).select("postcode", "lat", "lon", "status", F.col("cached_at").cast("timestamp_ntz").alias("fetched_at"))
@@ -205,7 +210,9 @@ def run_geocode_cache_updates(
 # ---------------------------------------------------------------- false duplicates
 
 
-def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema: StructType) -> DataFrame:
+def run_false_duplicate_keys(
+    spark: SparkSession, source: str, work: str, schema: StructType, max_files: int = 1
+) -> DataFrame:
     """Keep the project ids with false duplicates current as records arrive.
 
     A record's scalars include its id, so a new record can only change the flags of
@@ -244,7 +251,7 @@ def run_false_duplicate_keys(spark: SparkSession, source: str, work: str, schema
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(states)
 
-    _drain(file_stream(spark, source, schema), handle, os.path.join(work, "checkpoint"))
+    _drain(file_stream(spark, source, schema, max_files), handle, os.path.join(work, "checkpoint"))
     return false_duplicate_keys_result(spark, states)
 
 

@@ -1,10 +1,10 @@
 """Removing passages of lines that other documents hold too.
 
-From each line on, a chunk takes as many lines as it needs to reach the least number of
-words, and another one does so backwards. Where a chunk ends depends on its content alone,
-so text put before or after a passage moves no boundary in it and every copy is cut alike.
-The chunks inside a passage overlap and cover it from its first line to its last: a line
-lies in a repeated passage of enough words exactly if it lies in a repeated chunk.
+A hash rolls over each line and the next. Where it occurs nowhere else, the two lines stand
+together only once, and there is a boundary. So chunks of several lines are left where text
+is repeated, and every copy of a passage lies in one, whatever stands before or after it;
+all other text is out of play. Inside the chunks, passages of enough words are found again
+by a short key and then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,112 +14,177 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import Scratch
 
+#: Bits of a filter for hashes. When it fills up, it lets more of the other hashes through.
+MARKS = 1 << 26
+WORD = r"[^\x20\x09-\x0D]+"
 
-#: The 128-bit key of a line or chunk, as two hashes that need no more room than that.
-KEY = ["key", "key2"]
 
+def _place(hash: Column) -> Column:
+    return F.pmod(hash, F.lit(MARKS)) + 1
 
-def _keys(content: str | Column) -> list[Column]:
-    return [F.xxhash64(content).alias("key"), F.xxhash64(F.lit(1), content).alias("key2")]
+
+def _marks(hashes: DataFrame) -> DataFrame:
+    """A bitmap, in parts, of the values of the column ``hash``. Its size is bounded."""
+    place = _place(F.col("hash"))
+    return hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+
+
+def _with_marked(rows: DataFrame, hash: Column, marks: DataFrame) -> DataFrame:
+    """``rows`` with ``marked``: true for all hashes in ``marks``, and by chance for a few others."""
+    bit = F.bitmap_bit_position(_place(hash)).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(_place(hash)) == F.col("part"), "left").select(
+        *rows.columns, marked.alias("marked")
+    )
+
+
+def _neighbours(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, text_key, hash, lines)`` for each line with the next one, of those that hold
+    a word, and once more for each line that has enough words alone."""
+    line = F.transform(
+        F.split("text", "\n", -1),
+        lambda x, i: F.struct(i.alias("pos"), F.regexp_count(x, F.lit(WORD)).alias("words"), F.xxhash64(x).alias("key")),
+    )
+    rest = F.greatest(F.size("line") - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice("line", F.lit(1), rest),
+        F.slice("line", F.lit(2), rest),
+        lambda a, b: F.struct(F.xxhash64(a["key"], b["key"]).alias("hash"), F.array(a, b).alias("lines")),
+    )
+    alone = F.transform(
+        F.filter("line", lambda x: x["words"] >= least_words), lambda x: F.struct(x["key"].alias("hash"), F.array(x).alias("lines"))
+    )
+    return (
+        docs.where("text is not null")
+        .select("doc_id", F.xxhash64("text").alias("text_key"), F.filter(line, lambda x: x["words"] > 0).alias("line"))
+        .select("doc_id", "text_key", F.inline(F.concat(pairs, alone)))
+    )
 
 
-def _chunk(frame: WindowSpec) -> Column:
+def _key(lines: Column) -> Column:
+    return F.xxhash64(lines)
+
+
+def _passage(frame: WindowSpec) -> Column:
     """The lines of ``frame``, in their order."""
     return F.struct(
         F.sum("words").over(frame).alias("words"),
-        F.collect_list(F.struct(*KEY)).over(frame).alias("lines"),
+        F.collect_list("key").over(frame).alias("lines"),
         F.min("pos").over(frame).alias("start"),
         F.max("pos").over(frame).alias("end"),
     )
 
 
+def _with_passages(lines: DataFrame, least_words: int) -> DataFrame:
+    """Each line with the shortest passages of enough words that begin or end with it and lie
+    in its chunk. Together they cover every longer passage."""
+    chunk = Window.partitionBy("doc_id", "text_key", "chunk")
+    # Every line has a word, so these ranges of running word counts end where enough is reached.
+    reach = max(least_words, 1) - 1
+    onwards = chunk.orderBy("words_before").rangeBetween(0, reach)
+    backwards = chunk.orderBy("words_after").rangeBetween(-reach, 0)
+    enough = F.col("onwards.words") >= least_words
+    # Without its last line, a passage made backwards must be enough too, or it is one made onwards.
+    longer = F.col("backwards.words") - F.col("words") >= least_words
+    found = F.array(F.when(enough, F.col("onwards")), F.when(longer, F.col("backwards")))
+    return (
+        lines.withColumn("words_after", F.sum("words").over(chunk.orderBy("pos")))
+        .withColumn("words_before", F.col("words_after") - F.col("words"))
+        .withColumn("onwards", _passage(onwards))
+        .withColumn("backwards", _passage(backwards))
+        .withColumn("found", F.filter(found, lambda p: p.isNotNull()))
+        .select(
+            "doc_id", "text_key", "pos", "words",
+            F.transform("found", lambda p: F.struct(_key(p["lines"]).alias("key"), p["start"].alias("start"), p["end"].alias("end"))).alias("passages"),
+        )
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """All rows and columns of ``docs(doc_id, text, ...)`` with repeated passages removed
     from ``text``, and ``removed_lines`` and ``removed_words``.
 
     A line is removed if it lies in a run of lines with at least ``least_words`` words that
     stands together, in the same order, in an earlier place too (by ``doc_id``, then
-    position). So the first copy of every line stays. Lines are compared by 128-bit
-    digests; lines without a word are passed over and stay. Null and empty texts stay as
-    they are; repeated rows count as one document; an existing ``removed_lines`` or
-    ``removed_words`` column is replaced."""
+    position). So the first copy of every line stays. Passages are compared by all their
+    bytes; should different ones share a 64-bit key, these stay. Lines without a word are
+    passed over and stay. Null and empty texts stay as they are; repeated rows count as one
+    document; an existing ``removed_lines`` or ``removed_words`` column is replaced."""
     docs = docs.drop("removed_lines", "removed_words")
-    text_key = F.xxhash64("text")
-    lines = F.split("text", "\n", -1)
-    words = F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+"))
-    has_word = F.col("line").rlike(r"[^\x20\x09-\x0D]")  # ends at the first word, unlike the count
+    document = ["doc_id", "text_key"]
+    so_far = Window.partitionBy(*document).orderBy("pos")
+    # The given columns stay inside a struct, whatever their names are.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    split = F.split("row.text", "\n", -1)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        each = (
-            docs.where("text is not null")
-            .select("doc_id", text_key.alias("text_key"), F.posexplode(lines).alias("pos", "line"))
-            .where(has_word)
-            .select("doc_id", "text_key", "pos", words.alias("words"), *_keys("line"))
-            .repartition("doc_id", "text_key")
-            .dropDuplicates(["doc_id", "text_key", "pos"])
+        neighbours = scratch.store(_neighbours(docs, least_words))
+        together = scratch.store(_marks(neighbours.groupBy("hash").count().where("count > 1")))
+        lines = (
+            _with_marked(neighbours, F.col("hash"), together)
+            .where("marked")
+            .select(*document, F.posexplode("lines").alias("nth", "line"))
+            .groupBy(*document, "line.pos")
+            .agg(F.first("line.words").alias("words"), F.first("line.key").alias("key"), F.max("nth").alias("joined"))
+            .withColumn("chunk", F.count_if(F.col("joined") == 0).over(so_far))
         )
-        document = Window.partitionBy("doc_id", "text_key")
-        so_far = document.orderBy("pos")
-        # Every line has a word, so these ranges of running word counts end where enough is reached.
-        reach = max(least_words, 1) - 1
-        onwards = document.orderBy("words_before").rangeBetween(0, reach)
-        backwards = document.orderBy("words_after").rangeBetween(-reach, 0)
-        enough = F.col("onwards.words") >= least_words
-        # Without its last line, a chunk made backwards must be enough too, or it is one made onwards.
-        longer = F.col("backwards.words") - F.col("words") >= least_words
-        found = F.array(F.when(enough, F.col("onwards")), F.when(longer, F.col("backwards")))
-        chunked = scratch.store(
-            each.withColumn("words_after", F.sum("words").over(so_far))
-            .withColumn("words_before", F.col("words_after") - F.col("words"))
-            .withColumn("onwards", _chunk(onwards))
-            .withColumn("backwards", _chunk(backwards))
-            .withColumn("chunks", F.filter(found, lambda c: c.isNotNull()))
-            .select(
-                "doc_id", "text_key", "pos", "words",
-                F.transform("chunks", lambda c: F.struct(*_keys(c["lines"]), c["start"].alias("start"), c["end"].alias("end"))).alias("chunks"),
-            )
+        lines = scratch.store(_with_passages(lines, least_words))
+        passages = lines.select(*document, F.inline("passages"))
+        here = F.struct(*document, "start")
+        kept = passages.groupBy("key").agg(F.min(here).alias("kept"), F.max(here).alias("last")).where("kept != last")
+        repeated = scratch.store(passages.join(kept.drop("last"), "key"))
+        places = repeated.groupBy(*document).agg(F.collect_set(F.struct("key", "start", "end")).alias("places"))
+        holders = scratch.store(_marks(repeated.select(F.xxhash64(*document).alias("hash"))))
+        content = F.filter(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start") + 1), lambda x: x.rlike(WORD))
+        different = (
+            _with_marked(rows, F.xxhash64(*document), holders)
+            .where("marked")
+            .join(places, document)
+            .select(split.alias("lines"), F.inline("places"))
+            .select("key", F.array_join(content, "\n").alias("passage"))
+            .groupBy("key")
+            .agg(F.min("passage").alias("one"), F.max("passage").alias("other"))
+            .where("one != other")
         )
-        chunks = chunked.select("doc_id", "text_key", F.inline("chunks"))
-        here = F.struct("doc_id", "text_key", "start")
-        # Most chunks occur once: they are told by their keys alone and go no further.
-        several = chunks.groupBy(*KEY).agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-        repeated = scratch.store(chunks.join(several.select(*KEY), KEY, "left_semi"))
         ends = (
-            repeated.join(repeated.groupBy(*KEY).agg(F.min(here).alias("kept")), KEY)
-            .where(F.col("kept") != here)
-            .groupBy("doc_id", "text_key", F.col("start").alias("pos"))
+            repeated.where(F.col("kept") != here)
+            .join(scratch.store(different.select("key")), "key", "left_anti")
+            .groupBy(*document, F.col("start").alias("pos"))
             .agg(F.max("end").alias("end"))
         )
-        gone = (
-            chunked.drop("chunks")
-            .join(ends, ["doc_id", "text_key", "pos"], "left")
+        gone = scratch.store(
+            lines.drop("passages")
+            .join(ends, [*document, "pos"], "left")
             .withColumn("end", F.max("end").over(so_far))
             .where("pos <= end")
-            .groupBy("doc_id", "text_key")
+            .groupBy(*document)
             .agg(
                 F.sort_array(F.collect_list("pos")).alias("gone"),
                 F.count(F.lit(1)).alias("removed_lines"),
                 F.sum("words").alias("removed_words"),
-            )
+            ),
+            keep=True,
         )
-        gone = scratch.store(gone)
-        # Between two removed lines lies a slice of kept ones.
-        lines = F.split("row.text", "\n", -1)
-        edges = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size(lines)))
-        slices = F.zip_with(
-            F.slice(edges, 1, F.size(edges) - 1),
-            F.slice(edges, 2, F.size(edges) - 1),
-            lambda a, b: F.slice(F.col("lines"), a + 2, b - a - 1),
-        )
-        kept = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(slices), "\n"))
-        # The given columns stay inside a struct, whatever their names are.
-        out = (
-            docs.select("doc_id", text_key.alias("text_key"), F.struct(*docs.columns).alias("row"))
-            .join(gone, ["doc_id", "text_key"], "left")
-            .withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
-            .select(
-                *(kept.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
-                F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"),
-                F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
-            )
-        )
-        return scratch.store(out, keep=True)
+        losers = scratch.store(_marks(gone.select(F.xxhash64(*document).alias("hash"))), keep=True)
+    # Between two removed lines lies a slice of kept ones.
+    edges = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size("lines")))
+    slices = F.zip_with(
+        F.slice(edges, 1, F.size(edges) - 1),
+        F.slice(edges, 2, F.size(edges) - 1),
+        lambda a, b: F.slice(F.col("lines"), a + 2, b - a - 1),
+    )
+    # Only texts that may lose lines are dealt out anew.
+    rows = _with_marked(rows, F.xxhash64(*document), losers)
+    shorter = (
+        rows.where("marked")
+        .join(gone, document, "left")
+        .withColumn("lines", F.when(F.col("gone").isNotNull(), split))
+        .withColumn("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(slices), "\n")))
+        .select("row", "text", F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"), F.coalesce("removed_words", F.lit(0)).alias("removed_words"))
+    )
+    whole = rows.where("not marked").select("row", "row.text", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    return shorter.union(whole).select(
+        *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), "removed_lines", "removed_words"
+    )

@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import line_dedup
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.set_join import _merged, differing_bits, near_duplicate_groups, outline
@@ -124,6 +126,15 @@ def test_removed_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in got} == want
 
 
+def test_different_passages_with_the_same_key_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_key", lambda lines: F.size(lines).cast("long"))
+    passages = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    one, two = "\n".join(passages[:2]), "\n".join(passages[2:])
+    texts = [one, two, f"{one}\nend", f"{two}\nend"]
+    got = remove_repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(texts))
+
+
 def test_empty_tables(spark):
     none = table(spark, ["a"]).limit(0)
     for operator in (near_duplicate_groups, exact_duplicates, remove_repeated_passages):

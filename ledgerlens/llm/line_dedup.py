@@ -13,34 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import Scratch
+from ledgerlens.operators.marks import marks_of, with_marked
 
-#: Bits of a filter for hashes. When it fills up, it lets more of the other hashes through.
-MARKS = 1 << 26
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _place(hash: Column) -> Column:
-    return F.pmod(hash, F.lit(MARKS)) + 1
-
-
-def _marks(hashes: DataFrame) -> DataFrame:
-    """A bitmap, in parts, of the values of the column ``hash``. Its size is bounded."""
-    place = _place(F.col("hash"))
-    return hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-
-
-def _with_marked(rows: DataFrame, hash: Column, marks: DataFrame) -> DataFrame:
-    """``rows`` with ``marked``: true for all hashes in ``marks``, and by chance for a few others."""
-    bit = F.bitmap_bit_position(_place(hash)).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
-    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(_place(hash)) == F.col("part"), "left").select(
-        *rows.columns, marked.alias("marked")
-    )
-
-
 def _neighbours(docs: DataFrame, least_words: int) -> DataFrame:
     """``(doc_id, text_key, hash, lines)`` for each line with the next one, of those that hold
     a word, and once more for each line that has enough words alone."""
@@ -121,9 +98,9 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     split = F.split("row.text", "\n", -1)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         neighbours = scratch.store(_neighbours(docs, least_words))
-        together = scratch.store(_marks(neighbours.groupBy("hash").count().where("count > 1")))
+        together = scratch.store(marks_of(neighbours.groupBy("hash").count().where("count > 1")))
         lines = (
-            _with_marked(neighbours, F.col("hash"), together)
+            with_marked(neighbours, F.col("hash"), together)
             .where("marked")
             .select(*document, F.posexplode("lines").alias("nth", "line"))
             .groupBy(*document, "line.pos")
@@ -136,10 +113,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
         kept = passages.groupBy("key").agg(F.min(here).alias("kept"), F.max(here).alias("last")).where("kept != last")
         repeated = scratch.store(passages.join(kept.drop("last"), "key"))
         places = repeated.groupBy(*document).agg(F.collect_set(F.struct("key", "start", "end")).alias("places"))
-        holders = scratch.store(_marks(repeated.select(F.xxhash64(*document).alias("hash"))))
+        holders = scratch.store(marks_of(repeated.select(F.xxhash64(*document).alias("hash"))))
         content = F.filter(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start") + 1), lambda x: x.rlike(WORD))
         different = (
-            _with_marked(rows, F.xxhash64(*document), holders)
+            with_marked(rows, F.xxhash64(*document), holders)
             .where("marked")
             .join(places, document)
             .select(split.alias("lines"), F.inline("places"))
@@ -167,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
             ),
             keep=True,
         )
-        losers = scratch.store(_marks(gone.select(F.xxhash64(*document).alias("hash"))), keep=True)
+        losers = scratch.store(marks_of(gone.select(F.xxhash64(*document).alias("hash"))), keep=True)
     # Between two removed lines lies a slice of kept ones.
     edges = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size("lines")))
     slices = F.zip_with(
@@ -176,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
         lambda a, b: F.slice(F.col("lines"), a + 2, b - a - 1),
     )
     # Only texts that may lose lines are dealt out anew.
-    rows = _with_marked(rows, F.xxhash64(*document), losers)
+    rows = with_marked(rows, F.xxhash64(*document), losers)
     shorter = (
         rows.where("marked")
         .join(gone, document, "left")

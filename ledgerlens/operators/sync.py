@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.duplicates import signature
+from ledgerlens.operators.marks import marks_of, with_marked
 from ledgerlens.operators.ordered import running_before
 from ledgerlens.schema import KEY, ROW_ID
 from ledgerlens.session import materialize
@@ -75,7 +76,11 @@ def synchronized(stored: DataFrame, downloaded: DataFrame, records: DataFrame |
     records = records if records is not None else record_sets(stored, downloaded)
     sig = signature(_record_fields(stored))
     gone = records.where(F.col("_old") & ~F.col("_new")).select("_sig")
-    kept = stored.withColumn("_sig", sig).join(gone, "_sig", "left_anti").drop("_sig")
+    # Most rows stay: only those that may be gone are shuffled to be compared.
+    marks = materialize(marks_of(gone.select(F.xxhash64("_sig").alias("hash"))))
+    rows = with_marked(stored.withColumn("_sig", sig), F.xxhash64("_sig"), marks)
+    kept = rows.where("not marked").union(rows.where("marked").join(gone, "_sig", "left_anti").select(*rows.columns))
+    kept = kept.select(*stored.columns)
     new = records.where(F.col("_new") & ~F.col("_old")).select("_sig")
     first = downloaded.select(ROW_ID, sig.alias("_sig")).join(new, "_sig", "left_semi").groupBy("_sig").agg(F.min(ROW_ID).alias(ROW_ID))
     added = running_before(downloaded.join(first.select(ROW_ID), ROW_ID, "left_semi"), [ROW_ID], out="_before")

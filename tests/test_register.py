@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import spread, sync
 from ledgerlens.operators.clean import handle_missing
+from ledgerlens.operators.marks import marks_of, with_marked
 from ledgerlens.plans import analysis, cleaning, duplicates, geocoding, register
 from ledgerlens.schema import RECORD_DDL
 from ledgerlens.sources.tables import projects, read_table, read_version, write_version
@@ -32,6 +33,22 @@ def test_second_synchronisation_reports_nothing(spark, odd, tmp_dir):
     assert read_version(spark, f"{tmp_dir}/register").count() == stored.count()
 
 
+def test_rows_outside_a_list_are_told_without_a_shuffle(spark):
+    rows = spark.range(-2000, 2000).withColumn("hash", F.xxhash64("id"))
+    listed = rows.where("id % 10 = 0").select("hash")
+    got = with_marked(rows, F.col("hash"), marks_of(listed)).where("marked").select("id").collect()
+    assert {r.id for r in got} >= set(range(-2000, 2000, 10)) and len(got) < 420
+    assert with_marked(rows, F.col("hash"), marks_of(listed.limit(0))).where("marked").count() == 0
+
+
+def test_only_rows_that_may_be_gone_are_shuffled(spark, sf0001, monkeypatch):
+    old, new = projects(spark, sf0001), read_table(spark, sf0001, "redownloaded_projects")
+    seen = []
+    monkeypatch.setattr(sync, "with_marked", lambda *args: seen.append(with_marked(*args)) or seen[-1])
+    kept = sync.synchronized(old, new).join(old.select("row_id"), "row_id", "left_semi").count()
+    assert 0 < old.count() - kept <= seen[0].where("marked").count() < old.count() / 2
+
+
 def test_swapped_tables_swap_the_report(spark, sf0001):
     old, new = projects(spark, sf0001), read_table(spark, sf0001, "redownloaded_projects")
     there = {r.idUnico: r for r in sync.register_changes(old, new).collect()}

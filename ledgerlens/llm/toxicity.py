@@ -1,4 +1,4 @@
-"""A convolutional classifier for toxic texts, trained in numpy.
+"""A convolutional classifier for toxic texts, trained by parallel tasks on all labels.
 
 A word is the sum of the rows to which it and its beginnings hash in an embedding table, so
 that inflected and compound forms share what is learned about a stem. Filters over one, and three words run along the whole text; max pooling keeps the largest three responses of each
@@ -8,6 +8,7 @@ guessed from the words alone, and the score is shifted so that 0.3 is always the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import Scratch
 from ledgerlens.llm.words import LOWER, SpanHash, Texts, mix, texts, word_spans
 
 ROWS, SIZE, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 8
@@ -25,6 +27,12 @@ RANKS = 3
 #: Bytes of a word's beginnings. One that is the whole word differs from one that goes on.
 STEMS = (5, 6, 7)
 THRESHOLD = 0.3
+UNITS = len(WIDTHS) * RANKS * FILTERS
+SHAPES = [*((width * SIZE, FILTERS) for width in WIDTHS), (UNITS,), (UNITS,), (1,)]
+#: About as many texts train one copy of the model.
+TASK_TEXTS = 8192
+#: Changes of the model are averaged in whole parts of this size.
+UNIT = 1 << 24
 
 
 def word_rows(part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -44,25 +52,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``target[rows]``, where rows may repeat. Flat places are much faster."""
+    places = rows[..., None] * SIZE + np.arange(SIZE)
+    np.add.at(target.reshape(-1), places.ravel(), values.astype(target.dtype).ravel())
+
+
+def layers(weights: np.ndarray) -> list[np.ndarray]:
+    """Views of the flat weights: the filters of each width, ``(width * SIZE, FILTERS)``, their
+    biases, the output layer and its offset."""
+    parts = np.split(weights, np.cumsum([np.prod(shape) for shape in SHAPES])[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, SHAPES)]
+
+
 @dataclass
 class ToxicityModel:
     table: np.ndarray
-    filters: list[np.ndarray]  # per width: (width * SIZE, FILTERS)
-    biases: np.ndarray
-    output: np.ndarray
-    offset: float
+    weights: np.ndarray  # see ``layers``
     languages: np.ndarray  # (ROWS, languages): log frequency of a word in each
     thresholds: np.ndarray
 
     def responses(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each filter's largest responses per text, the words where they are, and the words'
         vectors. What a text is too short for responds with 0."""
+        *filters, biases, _, _ = layers(self.weights)
         vectors = sum(self.table[rows[:, k]] for k in range(rows.shape[1]))
         padded = np.concatenate([vectors, np.zeros((max(WIDTHS) - 1, SIZE), np.float32)])
         n, count = len(vectors), len(bounds) - 1
         best = np.full((count, len(WIDTHS), RANKS, FILTERS), -np.inf, np.float32)
         where = np.zeros(best.shape, np.int64)
-        for k, (width, weights) in enumerate(zip(WIDTHS, self.filters)):
+        for k, (width, weights) in enumerate(zip(WIDTHS, filters)):
             all_words = sum(padded[i : n + i] @ weights[i * SIZE : (i + 1) * SIZE] for i in range(width))
             for t, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 some = all_words[a : max(a + 1, b - width + 1)] if b > a else all_words[:0]
@@ -71,11 +90,11 @@ class ToxicityModel:
                     at = np.argpartition(-some, ranks, axis=0)[: len(ranks)]
                     where[t, k, : len(ranks)] = a + at
                     best[t, k, : len(ranks)] = np.take_along_axis(some, at, axis=0)
-        flat = (count, self.biases.size)
-        return np.maximum(best.reshape(flat) + self.biases, 0), where, padded
+        return np.maximum(best.reshape(count, UNITS) + biases, 0), where, padded
 
     def logits(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return self.responses(rows, bounds)[0] @ self.output + self.offset
+        *_, output, offset = layers(self.weights)
+        return self.responses(rows, bounds)[0] @ output + offset
 
     def guess(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The language whose words fit each text best."""
@@ -86,123 +105,186 @@ class ToxicityModel:
         above = self.logits(rows, bounds) - self.thresholds[self.guess(rows, bounds)]
         return _sigmoid(above + np.log(THRESHOLD / (1 - THRESHOLD)))
 
+    def learn(self, squares: np.ndarray, rows: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, share: float) -> None:
+        """One step down the gradient of a batch of texts; ``share`` of all texts are toxic.
+        ``squares`` sums the squared gradients, by which later steps get shorter."""
+        *filters, _, output, _ = layers(self.weights)
+        pooled, where, padded = self.responses(rows, bounds)
+        weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / max(BATCH, len(toxic))
+        wrong = (_sigmoid(pooled @ output + layers(self.weights)[-1]) - toxic) * weight
+        back = wrong[:, None] * output * (pooled > 0)
+        moved, slopes = np.zeros((len(padded), SIZE), np.float32), back.reshape(where.shape)
+        gradient = np.zeros_like(squares)
+        *changes, biases, outputs, offset = layers(gradient)
+        biases += back.sum(axis=0)
+        outputs += pooled.T @ wrong
+        offset += wrong.sum()
+        for k, width in enumerate(WIDTHS):
+            at, slope = where[:, k], slopes[:, k]
+            for i in range(width):
+                part = slice(i * SIZE, (i + 1) * SIZE)
+                changes[k][part] = np.einsum("trf,trfs->sf", slope, padded[at + i])
+                _add_rows(moved, at + i, slope[..., None] * filters[k][part].T)
+        squares += gradient**2
+        self.weights -= 0.05 * gradient / np.sqrt(squares)
+        touched = np.flatnonzero(np.abs(moved[: len(rows)]).sum(axis=1))
+        for k in range(rows.shape[1]):
+            _add_rows(self.table, rows[touched, k], -0.3 * moved[touched])
+
+
+def _labelled_words(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """Slices of ``(text, toxic, lang)``: the words' rows, the texts' bounds, labels, languages."""
+    for batch in batches:
+        for part in texts(batch.column(0)):
+            toxic, lang = (batch.column(k).slice(part.first, len(part)) for k in (1, 2))
+            yield *word_rows(part), toxic.to_numpy(zero_copy_only=False).astype(float), lang
+
+
+def _first_model(known: DataFrame, share: float) -> ToxicityModel:
+    """A first guess: how far a row's texts are more often toxic than chance allows. Texts
+    without a label only tell how frequent words are in their language."""
+
+    def run(batches):
+        total, bad = np.zeros((2, 1 + len(STEMS), ROWS), np.int64)
+        words: dict[str, np.ndarray] = {}
+        for rows, bounds, toxic, lang in _labelled_words(batches):
+            text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+            for k in range(rows.shape[1]):
+                pairs = np.unique((text * ROWS + rows[:, k])[~np.isnan(toxic)[text]])
+                total[k] += np.bincount(pairs % ROWS, minlength=ROWS)
+                bad[k] += np.bincount((pairs % ROWS)[toxic[pairs // ROWS] == 1], minlength=ROWS)
+            names = lang.dictionary_encode()
+            for i, name in enumerate(names.dictionary.to_pylist()):
+                own = rows[:, 0][(names.indices.to_numpy() == i)[text]]
+                words[name] = words.get(name, 0) + np.bincount(own, minlength=ROWS)
+        for k in range(len(total)):
+            yield counts(None, k, total[k], bad[k])
+        for name, n in words.items():
+            yield counts(name, 0, n, np.zeros_like(n))
+
+    def counts(lang, k, total, bad):
+        # A language without any word is kept as well.
+        row = np.union1d(np.flatnonzero(total), [0])
+        columns = [pa.array([lang] * len(row), pa.string()), pa.array(k * ROWS + row), pa.array(total[row]), pa.array(bad[row])]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "row", "total", "bad"])
+
+    found = known.mapInArrow(run, "lang string, row long, total long, bad long")
+    found = found.groupBy("lang", "row").agg(F.sum("total").alias("total"), F.sum("bad").alias("bad")).toArrow()
+    rng = np.random.default_rng(5)
+    table = rng.normal(0, 0.05, (ROWS, SIZE)).astype(np.float32)
+    stems = found.filter(pc.is_null(found["lang"]))
+    row, total, bad = (stems[c].to_numpy() for c in ("row", "total", "bad"))
+    excess = (bad - share * total) / np.sqrt(total * share * (1 - share) + 1)
+    order = np.argsort(row)  # sums of rounded numbers depend on their order
+    np.add.at(table[:, 0], row[order] % ROWS, np.clip(0.3 * excess[order], -1, 6).astype(np.float32))
+    kinds = sorted(pc.unique(found["lang"]).drop_null().to_pylist()) or [""]
+    words = np.full((ROWS, len(kinds)), 0.1)
+    for k, kind in enumerate(kinds):
+        own = found.filter(pc.equal(found["lang"], kind))
+        words[own["row"].to_numpy(), k] += own["total"].to_numpy()
+    weights = np.zeros(sum(int(np.prod(shape)) for shape in SHAPES), np.float32)
+    *filters, _, output, offset = layers(weights)
+    for part, width in zip(filters, WIDTHS):
+        part += rng.normal(0, 0.1, part.shape)
+        part[::SIZE] += 1 / width
+    output += 1 / UNITS
+    offset -= 1
+    return ToxicityModel(table, weights, np.log(words / words.sum(axis=0)).astype(np.float32), np.full(len(kinds), 10.0))
+
+
+def _train_round(known: DataFrame, model: ToxicityModel, squares: np.ndarray, share: float, repeats: int) -> None:
+    """Each task trains a copy of the model on its own texts, ``repeats`` times. What they
+    change is averaged, each row of the table over the tasks that changed it."""
+    shared = known.sparkSession.sparkContext.broadcast((model.table, model.weights, squares))
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the best F1 score; of equally good ones the middle."""
-    order = np.argsort(-logits)
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    def flat(table, weights, squares):
+        return np.concatenate([table.ravel(), weights, squares, np.zeros(-(len(weights) + len(squares)) % SIZE)]).reshape(-1, SIZE)
+
+    def run(batches):
+        table, weights, sums = (values.copy() for values in shared.value)
+        own, rng = ToxicityModel(table, weights, None, None), np.random.default_rng(5)
+        for rows, bounds, toxic, _ in _labelled_words(batches):
+            for _ in range(repeats):
+                for batch in np.array_split(rng.permutation(len(toxic)), max(1, len(toxic) // BATCH)):
+                    spans = np.concatenate([np.arange(bounds[t], bounds[t + 1]) for t in batch])
+                    inner = np.concatenate([[0], np.cumsum(bounds[batch + 1] - bounds[batch])])
+                    own.learn(sums, rows[spans], inner, toxic[batch], share)
+        change = flat(table, weights, sums) - flat(*shared.value)
+        row = np.flatnonzero(change.any(axis=1))
+        # Whole numbers have the same sum in any order.
+        change = np.rint(change[row] * UNIT)
+        yield pa.RecordBatch.from_arrays([pa.array(row), *map(pa.array, change.T.copy())], ["row", *columns])
+
+    columns = [f"v{i}" for i in range(SIZE)]
+    changes = known.mapInArrow(run, ", ".join(["row long", *(f"{c} double" for c in columns)]))
+    changes = changes.groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toArrow()
+    after = flat(model.table, model.weights, squares)
+    after[changes["row"].to_numpy()] += np.column_stack([changes[c].to_numpy() for c in columns]) / UNIT
+    after = after.ravel()
+    model.table[:] = after[: ROWS * SIZE].reshape(ROWS, SIZE)
+    model.weights[:], squares[:] = after[ROWS * SIZE :][: 2 * len(squares)].reshape(2, -1)
+    shared.unpersist()
+
+
+def _best_threshold(levels: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> float:
+    """The threshold with the best F1 score; of equally good ones the middle. Each of the
+    falling ``levels`` has so many ``texts``, of which so many are ``toxic``."""
+    f1 = 2 * np.cumsum(toxic) / (np.cumsum(texts) + toxic.sum())
     best = np.flatnonzero(f1 >= f1.max() - 1e-9)
-    ranked = np.append(logits[order], logits.min() - 2)
+    ranked = np.append(levels, levels.min() - 2)
     cuts = (ranked[best] + ranked[best + 1]) / 2
     return float(cuts[len(cuts) // 2])
 
 
-def fit_toxicity(rows: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, lang: np.ndarray, steps: int = 300) -> ToxicityModel:
-    """Train on texts given by ``word_rows``. Without both labels present the model scores
-    every text near 0."""
-    rng, n = np.random.default_rng(5), len(toxic)
-    text = np.repeat(np.arange(n), np.diff(bounds))
-    check = np.arange(n) % 3 == 0  # sets the thresholds and is not trained on
-    taught = ~check[text]
-    share = toxic.mean() if n else 0.0
-    table = rng.normal(0, 0.05, (ROWS, SIZE)).astype(np.float32)
-    # A first guess: how far a row's texts are more often toxic than chance allows.
-    for k in range(rows.shape[1]):
-        total, bad = np.zeros(ROWS), np.zeros(ROWS)
-        for a in range(0, n, BATCH):  # a few texts at a time, for the driver's memory
-            part = slice(bounds[a], bounds[min(a + BATCH, n)])
-            pairs = np.unique(text[part][taught[part]] * ROWS + rows[part, k][taught[part]])
-            total += np.bincount(pairs % ROWS, minlength=ROWS)
-            bad += np.bincount(pairs % ROWS, weights=toxic[pairs // ROWS], minlength=ROWS)
-        excess = (bad - share * total) / np.sqrt(total * share * (1 - share) + 1)
-        table[:, 0] += np.clip(0.3 * excess, -1, 6).astype(np.float32)
-    filters = [rng.normal(0, 0.1, (w * SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
-    for weights, width in zip(filters, WIDTHS):
-        weights[::SIZE] += 1 / width
-    kinds, number = np.unique(lang.astype(str), return_inverse=True) if n else (np.array([""]), np.zeros(0, int))
-    counts = np.full((ROWS, len(kinds)), 0.1)
-    for k in range(len(kinds)):
-        counts[:, k] += np.bincount(rows[:, 0][(number == k)[text]], minlength=ROWS)
-    width = len(WIDTHS) * RANKS * FILTERS
-    model = ToxicityModel(
-        table, filters, np.zeros(width, np.float32), np.full(width, 1 / width, np.float32), -1.0,
-        np.log(counts / counts.sum(axis=0)).astype(np.float32), np.full(len(kinds), 10.0),
-    )
-    if not 0 < share < 1:
-        return model
-    squares = {name: 1e-6 for name in ("table", "biases", "output", "offset", 0, 1, 2)}
-
-    def step(name, gradient, rate=0.05):
-        squares[name] = squares[name] + gradient**2
-        return rate * gradient / np.sqrt(squares[name])
-
-    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
-    learned = np.flatnonzero(~check)
-    for _ in range(steps):
-        batch = rng.choice(learned, min(BATCH, len(learned)), replace=False)
-        spans = np.concatenate([np.arange(bounds[t], bounds[t + 1]) for t in batch])
-        inner = np.concatenate([[0], np.cumsum(bounds[batch + 1] - bounds[batch])])
-        some = rows[spans]
-        pooled, where, padded = model.responses(some, inner)
-        wrong = (_sigmoid(pooled @ model.output + model.offset) - toxic[batch]) * weight[batch] / len(batch)
-        back = wrong[:, None] * model.output * (pooled > 0)
-        model.output -= step("output", pooled.T @ wrong).astype(np.float32)
-        model.offset -= float(step("offset", wrong.sum()))
-        model.biases -= step("biases", back.sum(axis=0)).astype(np.float32)
-        moved = np.zeros((len(padded), SIZE), np.float32)
-        for k, w in enumerate(WIDTHS):
-            at, slope = where[:, k], back.reshape(where.shape)[:, k]
-            change = np.zeros_like(model.filters[k])
-            for i in range(w):
-                change[i * SIZE : (i + 1) * SIZE] = np.einsum("trf,trfs->sf", slope, padded[at + i])
-                np.add.at(moved, at + i, slope[..., None] * model.filters[k][i * SIZE : (i + 1) * SIZE].T)
-            model.filters[k] -= step(k, change).astype(np.float32)
-        touched = np.flatnonzero(np.abs(moved[: len(some)]).sum(axis=1))
-        for k in range(rows.shape[1]):
-            np.add.at(model.table, some[touched, k], -0.3 * moved[touched])
-    logits, guess = np.zeros(n), np.zeros(n, int)
-    for a in range(0, n, BATCH):  # a few texts at a time, for the driver's memory
-        inner = bounds[a : a + BATCH + 1]
-        some = rows[inner[0] : inner[-1]], inner - inner[0]
-        logits[a : a + BATCH], guess[a : a + BATCH] = model.logits(*some), model.guess(*some)
-    overall = _best_threshold(logits[check], toxic[check]) if toxic[check].any() else 0.0
-    for k in range(len(kinds)):
-        own = check & (guess == k)
+def _set_thresholds(known: DataFrame, model: ToxicityModel) -> None:
+    """The best threshold of each language, from how many texts reach each hundredth."""
+    shared = known.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for rows, bounds, toxic, _ in _labelled_words(batches):
+            level = np.rint(np.clip(shared.value.logits(rows, bounds), -100, 100) * 100).astype(np.int64)
+            columns = [shared.value.guess(rows, bounds), level, toxic.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["guess", "level", "toxic"])
+
+    found = known.mapInArrow(run, "guess long, level long, toxic long").groupBy("guess", "level")
+    found = found.agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).toPandas().sort_values("level", ascending=False)
+
+    def best(some):
+        return _best_threshold(some["level"].to_numpy() / 100, some["texts"].to_numpy(), some["toxic"].to_numpy())
+
+    every = found.groupby("level", as_index=False)[["texts", "toxic"]].sum().sort_values("level", ascending=False)
+    overall = best(every) if found["toxic"].any() else 0.0
+    model.thresholds[:] = overall
+    for k, own in found.groupby("guess"):
         # A language with few toxic examples leans on the threshold of all.
-        trust = toxic[own].sum() / (toxic[own].sum() + 2)
-        model.thresholds[k] = overall + (trust * (_best_threshold(logits[own], toxic[own]) - overall) if trust else 0)
-    return model
+        trust = own["toxic"].sum() / (own["toxic"].sum() + 2)
+        if trust:
+            model.thresholds[k] += trust * (best(own) - overall)
 
 
-def train_toxicity(labelled: DataFrame, most: int = 5000) -> ToxicityModel:
-    """Train on ``labelled(doc_id, text, lang, toxic)``. A random sample of about ``most``
-    rows is used, which bounds what the driver holds. Rows with a null label or text do not
-    count; a null language is one of its own."""
-    known = labelled.where("toxic is not null and text is not null")
-    share = min(1.0, most / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
+def train_toxicity(labelled: DataFrame, rounds: int = 3, least: int = 20_000) -> ToxicityModel:
+    """Train on every row of ``labelled(text, lang, toxic, ...)``: two thirds of the texts
+    teach, the others set the thresholds. The texts are dealt to tasks at random, which train
+    side by side and are averaged after each of ``rounds`` passes. Few texts are repeated until
+    about ``least`` were seen.
 
-    def run(batches):
-        for batch in batches:
-            for part in texts(batch.column(0)):
-                rows, bounds = word_rows(part)
-                cut = [rows[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                rest = [batch.column(k).slice(part.first, len(part)) for k in (1, 2, 3)]
-                yield pa.RecordBatch.from_arrays([*rest, pa.array(cut, pa.binary())], ["doc_id", "toxic", "lang", "words"])
-
-    columns = sample.select("text", "doc_id", F.col("toxic").cast("int"), F.coalesce("lang", F.lit("")).alias("lang"))
-    got = columns.mapInArrow(run, "doc_id long, toxic int, lang string, words binary").toArrow()
-    order = pc.sort_indices(got, [("doc_id", "ascending"), ("words", "ascending")])
-    labels = got.select(["toxic", "lang"]).take(order).to_pandas()
-    # The words are by far the largest part: they are copied once, and what came is freed.
-    size = 4 * (1 + len(STEMS))
-    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(got["words"]).take(order).to_numpy() // size)]).astype(np.int64)
-    rows = np.empty((bounds[-1], 1 + len(STEMS)), np.int32)
-    for i, at in enumerate(order.to_numpy()):
-        rows[bounds[i] : bounds[i + 1]] = np.frombuffer(got["words"][at].as_buffer() or b"", np.int32).reshape(-1, rows.shape[1])
-    del got
-    return fit_toxicity(rows, bounds, labels["toxic"].to_numpy(float), labels["lang"].to_numpy())
+    Rows with a null label or text do not count; a null language is one of its own. Without
+    both labels present the model scores every text near 0."""
+    with Scratch(labelled.sparkSession, "toxicity") as scratch:
+        known = labelled.where("toxic is not null and text is not null").select(
+            "text", F.col("toxic").cast("int").alias("toxic"), F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64("text").alias("place")
+        )
+        tasks = 1 + known.count() // TASK_TEXTS
+        known = scratch.store(known.repartition(tasks, "place").sortWithinPartitions("place", "toxic", "lang"))
+        taught, checked = (known.where(F.pmod("place", F.lit(3)).isin(part)).drop("place") for part in ([1, 2], [0]))
+        n, share = taught.agg(F.count("toxic"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+        model = _first_model(known.withColumn("toxic", F.when(F.pmod("place", F.lit(3)) != 0, F.col("toxic"))), share)
+        if 0 < share < 1:
+            squares = np.full_like(model.weights, 1e-6)
+            for _ in range(rounds):
+                _train_round(taught, model, squares, share, repeats=max(1, round(least / rounds / n)))
+            _set_thresholds(checked, model)
+        return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

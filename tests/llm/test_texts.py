@@ -15,6 +15,7 @@ from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.preference_format import format_preferences
 from ledgerlens.llm.repetition import quality_by_repetition
 from ledgerlens.llm.secret_scan import find_secrets
+from ledgerlens.llm.toxicity import train_toxicity
 
 
 def table(spark, texts, sources=None):
@@ -96,6 +97,14 @@ def test_classifiers_on_held_out_documents(spark):
     assert hits > 0.8 * sum(r.predicted for r in rows)
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    rows = spark.range(12_000).selectExpr(
+        "id as doc_id", "concat('word', id, ' and more') as text", "int(id % 7 = 0) as toxic",
+        "if(id % 600 = 0, concat('rare', id), 'common') as lang",
+    )
+    assert len(train_toxicity(rows).thresholds) == 21
+
+
 def test_languages_are_learned_from_the_whole_text(spark):
     rng = random.Random(4)
 

@@ -111,6 +111,7 @@ def run_landed_pages(
     page's latest version."""
     landing = os.path.join(work, "landing")
     versions = os.path.join(work, "versions")
+    started: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(pg.good_attempt(F.col("http_status"), F.col("body"))).select(
@@ -127,12 +128,16 @@ def run_landed_pages(
         first_copies = good.join(first_ids, ["page", "body_hash", "fetch_id"], "left_semi").select(
             "page", "body_hash", "page_size", "body"
         )
-        if path_exists(spark, landing):
-            # Joining on the partition column lets dynamic partition pruning read
-            # only the pages this batch touches.
-            touched = first_copies.select("page").distinct()
-            landed = spark.read.parquet(landing).select("page", "body_hash").join(touched, "page", "left_semi")
+        if started:
+            # The log of versions tells what earlier batches landed. Asking the landing
+            # folder would list the folder of every page, batch after batch.
+            landed = spark.read.schema(VERSIONS_DDL).parquet(versions).where(F.col("batch_id") < batch_id)
             first_copies = first_copies.join(landed, ["page", "body_hash"], "left_anti")
+        elif path_exists(spark, landing):
+            # Before a restart this very batch may have been landed.
+            landed = spark.read.schema(LANDED_DDL).parquet(landing)
+            first_copies = first_copies.join(landed, ["page", "body_hash"], "left_anti")
+        started.append(batch_id)
         fresh = first_copies.transform(materialize)
         if not fresh.isEmpty():
             fresh.write.mode("append").partitionBy("page").parquet(landing)

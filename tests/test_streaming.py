@@ -55,6 +55,20 @@ def test_landed_pages_keep_latest_version_and_restart(spark, tmp_dir):
     assert spark.read.parquet(f"{work}/landing").count() == 3
 
 
+def test_landed_bodies_are_looked_up_in_the_log(spark, tmp_dir, monkeypatch):
+    source, work = f"{tmp_dir}/source", f"{tmp_dir}/work"
+    os.makedirs(source)
+    schema = spark.createDataFrame([], PAGES).schema
+    hour = dt.timedelta(hours=1)
+    _write_batches(spark, source, [[(i, 0, 2, "DF", T0 + i * hour, 200, _body(["ab"[i % 2]]))] for i in range(4)], schema)
+    asked, path_exists = [], jobs.path_exists
+    monkeypatch.setattr(jobs, "path_exists", lambda s, path: asked.append(path) or path_exists(s, path))
+    found = jobs.run_landed_pages(spark, source, work, schema)
+    assert [r["idUnico"] for r in found.collect()] == ["b"]
+    assert spark.read.parquet(f"{work}/landing").count() == 2
+    assert asked.count(f"{work}/landing") == 2  # by the first batch and for the result
+
+
 def test_fetch_counts_include_late_rows_once(spark, tmp_dir):
     source, work = f"{tmp_dir}/source", f"{tmp_dir}/work"
     os.makedirs(source)

@@ -67,8 +67,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The classifier, learned from the labels of documents that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train_toxicity(documents(spark, folder).join(labels, "doc_id"))
+    docs, labels = (read_table(spark, folder, name).where(~held_out()) for name in ("documents", "labels"))
+    return toxicity.train_toxicity(toxicity.deal_labelled(docs, labels), dealt=True)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

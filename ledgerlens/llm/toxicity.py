@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import Scratch
@@ -262,11 +262,23 @@ def _set_thresholds(known: DataFrame, model: ToxicityModel) -> None:
             model.thresholds[k] += trust * (best(own) - overall)
 
 
-def train_toxicity(labelled: DataFrame, rounds: int = 3, least: int = 20_000) -> ToxicityModel:
+def deal_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs(doc_id, text, lang, ...)`` with their ``labels(doc_id, toxic)``, dealt at random
+    to as many partitions as shall train side by side. One shuffle both joins and deals; a
+    join would choose the number of partitions itself. Null texts and labels are left out."""
+    tasks = 1 + labels.count() // TASK_TEXTS
+    docs = docs.where("text is not null").select("doc_id", "text", "lang")
+    both = docs.unionByName(labels.select("doc_id", "toxic"), allowMissingColumns=True).where("doc_id is not null")
+    found = F.collect_list("toxic").over(Window.partitionBy("doc_id"))
+    known = both.repartition(tasks, "doc_id").withColumn("toxic", found).where("text is not null")
+    return known.withColumn("toxic", F.explode("toxic"))
+
+
+def train_toxicity(labelled: DataFrame, rounds: int = 3, least: int = 20_000, dealt: bool = False) -> ToxicityModel:
     """Train on every row of ``labelled(text, lang, toxic, ...)``: two thirds of the texts
     teach, the others set the thresholds. The texts are dealt to tasks at random, which train
     side by side and are averaged after each of ``rounds`` passes. Few texts are repeated until
-    about ``least`` were seen.
+    about ``least`` were seen. Texts from ``deal_labelled`` are ``dealt`` already.
 
     Rows with a null label or text do not count; a null language is one of its own. Without
     both labels present the model scores every text near 0."""
@@ -274,8 +286,9 @@ def train_toxicity(labelled: DataFrame, rounds: int = 3, least: int = 20_000) ->
         known = labelled.where("toxic is not null and text is not null").select(
             "text", F.col("toxic").cast("int").alias("toxic"), F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64("text").alias("place")
         )
-        tasks = 1 + known.count() // TASK_TEXTS
-        known = scratch.store(known.repartition(tasks, "place").sortWithinPartitions("place", "toxic", "lang"))
+        if not dealt:
+            known = known.repartition(1 + known.count() // TASK_TEXTS, "place")
+        known = scratch.store(known.sortWithinPartitions("place", "toxic", "lang"))
         taught, checked = (known.where(F.pmod("place", F.lit(3)).isin(part)).drop("place") for part in ([1, 2], [0]))
         n, share = taught.agg(F.count("toxic"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
         model = _first_model(known.withColumn("toxic", F.when(F.pmod("place", F.lit(3)) != 0, F.col("toxic"))), share)

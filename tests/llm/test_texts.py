@@ -15,7 +15,7 @@ from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.preference_format import format_preferences
 from ledgerlens.llm.repetition import quality_by_repetition
 from ledgerlens.llm.secret_scan import find_secrets
-from ledgerlens.llm.toxicity import train_toxicity
+from ledgerlens.llm.toxicity import deal_labelled, train_toxicity
 
 
 def table(spark, texts, sources=None):
@@ -105,6 +105,16 @@ def test_toxicity_is_learned_from_every_label(spark):
     assert len(train_toxicity(rows).thresholds) == 21
 
 
+def test_labels_of_any_number_reach_texts_by_one_shuffle(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'some text' as text", "'en' as lang")
+    for count, tasks in ((100, 1), (20_000, 3)):
+        labels = spark.range(count).selectExpr("id as doc_id", "int(id % 2) as toxic")
+        known = deal_labelled(docs, labels.union(labels.where("doc_id = 7")))
+        assert "Join" not in known._jdf.queryExecution().sparkPlan().toString()
+        assert known.rdd.getNumPartitions() == tasks
+        assert known.count() == count + 1 == known.where("toxic = doc_id % 2").count()
+
+
 def test_languages_are_learned_from_the_whole_text(spark):
     rng = random.Random(4)
 

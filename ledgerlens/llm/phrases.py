@@ -3,8 +3,10 @@
 Words are numbered by how frequent they are, so that the pairs of frequent words lie close
 together in the square of all pairs. Each block of the corpus counts its neighbours tile by
 tile: well filled tiles with a dense array that a pair addresses directly, all others by
-sorting. Spark sums the blocks. Frequent pairs are then numbered in the same way and take
-the words' place, so that the next round of neighbours counts phrases one word longer.
+sorting. Spark sums the blocks. Frequent pairs are then numbered by the place where they first
+occur and take the words' place, so that the next round of neighbours counts phrases one word
+longer. One shuffle brings all blocks' counts of a pair together; it sums and numbers them, and
+what is left goes straight back to the blocks.
 """
 
 from __future__ import annotations
@@ -66,10 +68,11 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> Pairs:
 def word_blocks(docs: DataFrame) -> DataFrame:
     """``docs(lang, text)`` in blocks of one language. Each distinct word of a block is a row
     with its count ``n`` and its place ``pos`` from 0 on. One more row, with ``pos`` -1, holds
-    the running text as ``codes``: places of words, with -1 between pieces."""
+    the running text as ``codes``: places of words, with -1 between pieces. A block's number
+    leaves room for its text, so that ``block + pos`` is unique in every round."""
 
     def run(batches):
-        block = TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 40
         for batch in batches:
             for lang in batch.column(0).unique():
                 own = batch.filter(pc.equal(batch.column(0), lang))
@@ -82,8 +85,8 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                     apart[bounds[(bounds > 0) & (bounds < len(codes))]] = True
                     line = np.full(len(codes) + apart.sum(), -1, np.int32)
                     line[np.arange(len(codes)) + np.cumsum(apart)] = codes
-                    block += 1
                     yield from _block_rows(block, line, lang=pa.repeat(lang, len(words)), phrase=words.cast(pa.string()), n=np.bincount(codes)).to_batches()
+                    block += len(line)
 
     return docs.mapInArrow(run, "block long, pos long, codes binary, lang string, phrase string, n long")
 
@@ -109,6 +112,9 @@ def _count_neighbours(block: pa.Table, numbers: pa.Table) -> pa.Table:
     ranks = np.full(max(int(codes.max()), int(places.max())) + 2, -1, np.int64)
     ranks[places] = rank
     line = ranks[codes]  # code -1 takes the last entry, which stays -1
+    order = np.argsort(-np.bincount(line[line >= 0], minlength=len(known)), kind="stable")
+    ranks[places] = np.argsort(order)[rank]  # the block's most frequent terms come first
+    line, known = ranks[codes], known[order]
     at = np.flatnonzero((line[:-1] >= 0) & (line[1:] >= 0))
     pairs = count_pairs(line[at], line[at + 1])
     out = np.full(len(line), -1, np.int32)
@@ -165,7 +171,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
     ignored; an empty table gives an empty result."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     spark = docs.sparkSession
-    with Scratch(spark, "phrases") as scratch, Scratch(spark, "blocks") as rounds:
+    with Scratch(spark, "phrases") as scratch, Scratch(spark, "blocks") as rounds, Scratch(spark, "frequent") as frequent:
         blocks = rounds.store(word_blocks(docs))
         items = blocks.where("pos >= 0")
         words = items.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -182,7 +188,13 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
                 rounds.clear()
                 rounds.paths = following.paths
             items = blocks.where("pos >= 0")
-            pairs = items.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            if size < longest:
+                same = Window.partitionBy("left", "right")
+                found = items.select("block", "pos", "left", "right", F.sum("n").over(same).alias("n"), F.min(F.col("block") + F.col("pos")).over(same).alias("id"))
+                known = frequent.store(found.where(F.col("n") >= least))
+                pairs = known.where("id = block + pos").drop("block", "pos")
+            else:
+                pairs = items.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             first = level.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), F.col("heads").alias("before"))
             second = level.select(F.col("id").alias("right"), F.col("phrase").alias("end"), F.col("tails").alias("after"))
             longer = pairs.join(first, "left").join(second, "right").select(
@@ -193,11 +205,10 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, absorb_perc
                 F.concat("after", F.array("n")).alias("tails"),
                 "left",
                 "right",
+                *(["id"] if size < longest else []),
             )
-            level = scratch.store(_numbered(longer) if size < longest else longer)
+            level = scratch.store(longer)
             levels.append(level)
-            if size < longest:
-                known = items.select("block", "pos", "left", "right").join(level.select("left", "right", "id"), ["left", "right"])
         candidates = None
         for size, level in enumerate(levels, 2):
             if size < longest:

@@ -15,10 +15,10 @@ The size at which the second form begins is the one at which its estimated cost
 the lower one.
 
 Equal sets are merged first. Every list then proposes only the pairs of its first member
-with the others. Lists whose other members are still in different components go on: by
-pairs of neighbours in a random order while very many pairs are left and this still finds
-links, at last by all pairs that cross components. So a group of thousands of near copies
-costs a few pairs per document, and yet no link is lost.
+with the others. Lists whose other members are still in different components go on: while
+very many pairs are left and this still joins components, by the pair of each component that
+differs least from another one; at last by all pairs that cross components. So a group of
+thousands of near copies costs a few pairs per document, and yet no link is lost.
 
 A proposed pair is first judged by two bitmaps in which every element of a set flips one
 bit: linked sets differ in few elements, hence in few bits. What passes is judged again by
@@ -44,8 +44,10 @@ from ledgerlens.operators.graph import connected_components
 
 #: A list entry costs this many subsets: its list may hold sets that are not similar.
 LIST_COST = 4
-#: While more pairs per document than this cross components, neighbours are tried first.
-PAIRS_PER_DOCUMENT = 100
+#: While more pairs per document than this cross components, the nearest are tried first.
+PAIRS_PER_DOCUMENT = 10
+#: Members of a list that are compared with each other to find the nearest.
+COMPARED = 512
 BITMAP = [f"bits{k}" for k in range(8)]
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -204,10 +206,10 @@ def _keys_of_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return _set_rows(docs, width, make, f"n long, fingerprint long, {bits}outline binary, keys array<long>")
 
 
-def _pairs_in_lists(entries: DataFrame, neighbours: bool) -> DataFrame:
-    """Pairs ``(key, a, b)`` in each list of ``(key, doc_id, ...)``: every member with the
-    first, or every member with the one before it. Reads the sorted lists as a stream, so
-    a list of any length needs the memory of one batch."""
+def _pairs_in_lists(entries: DataFrame) -> DataFrame:
+    """Pairs ``(key, a, b)`` of every member with the first one in each list of ``(key, doc_id,
+    ...)``. Reads the sorted lists as a stream, so a list of any length needs the memory of
+    one batch."""
 
     def run(batches):
         key, first = None, None
@@ -216,19 +218,55 @@ def _pairs_in_lists(entries: DataFrame, neighbours: bool) -> DataFrame:
                 continue
             keys, docs = (batch.column(k).to_numpy() for k in (0, 1))
             new = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
-            if neighbours:
-                heads = np.concatenate([[docs[0] if first is None else first], docs[:-1]])
-            else:
-                heads = docs[np.maximum.accumulate(np.where(new, np.arange(len(docs)), 0))]
-                if not new[0]:
-                    heads[: np.argmax(new) if new.any() else len(new)] = first
-            key, first = keys[-1], docs[-1] if neighbours else heads[-1]
+            heads = docs[np.maximum.accumulate(np.where(new, np.arange(len(docs)), 0))]
+            if not new[0]:
+                heads[: np.argmax(new) if new.any() else len(new)] = first
+            key, first = keys[-1], heads[-1]
             pair = ~new & (heads != docs)
             yield pa.RecordBatch.from_arrays([pa.array(x[pair]) for x in (keys, heads, docs)], ["key", "a", "b"])
 
     return entries.mapInArrow(run, "key long, a long, b long")
 
 
+def nearest_pairs(components: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every component among a list's members the pair with a member of another one whose
+    bitmaps differ least, if sizes and bitmaps allow the similarity."""
+    differ = np.bitwise_count(bits[:, None] ^ bits).sum(axis=2, dtype=np.int64)
+    both = sizes[:, None] + sizes
+    alike = (components[:, None] != components) & ((100 + percent) * differ <= (100 - percent) * both)
+    alike &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+    differ = np.where(alike, differ, len(BITMAP) * 64 + 1)
+    other = differ.argmin(axis=1)
+    least = differ[np.arange(len(other)), other]
+    order = np.lexsort((least, components))
+    first = order[np.unique(components[order], return_index=True)[1]]
+    first = first[least[first] <= len(BITMAP) * 64]
+    return first, other[first]
+
+
+def _pairs_between_components(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that probably join components, from the sorted lists of ``(key, doc_id,
+    component, n, bitmap)``. Members are compared with up to ``COMPARED`` neighbours, so the
+    work grows as the lists do."""
+
+    def run(batches):
+        for batch in batches:
+            keys, docs, components, sizes, *bits = (column.to_numpy() for column in batch.columns)
+            bits = np.column_stack(bits).view(np.uint64)
+            ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True)) + 1 if len(keys) else []
+            found, start = [np.zeros((2, 0), np.int64)], 0
+            for end in ends:
+                for at in range(start, end, COMPARED):
+                    some = slice(at, min(end, at + COMPARED))
+                    if (components[some] != components[at]).any():
+                        found.append(at + np.array(nearest_pairs(components[some], sizes[some], bits[some], percent)))
+                start = end
+            a, b = docs[np.sort(np.concatenate(found, axis=1), axis=0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return entries.mapInArrow(run, "a long, b long")
+
+
 def _side(df: DataFrame, name: str) -> DataFrame:
     """The columns renamed for one side of a pair: ``doc_id`` to ``a``, ``n`` to ``a_n``;
     ``key`` stays."""
@@ -264,9 +302,16 @@ def _linked(
     pairs: DataFrame, docs: DataFrame, outlines: DataFrame, width: int, percent: int, scratch: Scratch
 ) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity, by exact intersection."""
-    pairs = scratch.store(_alike(pairs.select("a", "b").distinct(), outlines, percent).distinct())
-    # Stored first, so that Spark knows its size and can spare the texts a shuffle.
-    listed = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    # Stored first, so that Spark knows the sizes and can spare the larger tables a shuffle.
+    pairs = scratch.store(pairs.select("a", "b").distinct())
+    if pairs.isEmpty():
+        return pairs
+
+    def members():
+        return scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+
+    pairs = scratch.store(_alike(pairs, scratch.store(outlines.join(members(), "doc_id")), percent).distinct())
+    listed = members()
     sets = scratch.store(
         _set_rows(
             docs.join(listed, "doc_id", "left_semi"),
@@ -352,29 +397,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             .repartition("key")
             .sortWithinPartitions("key", "doc_id")
         )
-        stars = scratch.store(_pairs_in_lists(entries, neighbours=False))
+        stars = scratch.store(_pairs_in_lists(entries))
         keys.clear()  # by far the largest table
         shapes = keyed.select("doc_id", "n", *BITMAP)
         outlines = keyed.select("doc_id", "n", "outline")
 
-        def links_among(pairs):
-            for x in "ab":
-                pairs = pairs.join(_side(shapes, x), x)
-            return _linked(pairs.where(_may_link(percent)), docs, outlines, width, percent, scratch)
-
-        links = links_among(stars.select("a", "b").distinct())
+        pairs = stars.select("a", "b").distinct()
+        for x in "ab":
+            pairs = pairs.join(_side(shapes, x), x)
+        links = _linked(pairs.where(_may_link(percent)), docs, outlines, width, percent, scratch)
         components = scratch.store(_components(links))  # later links only join these
-        many, attempt, found = PAIRS_PER_DOCUMENT * equal.count(), 0, True
+        many, before = PAIRS_PER_DOCUMENT * equal.count(), math.inf
         while crossing := _crossing_pairs(left := scratch.store(_open_entries(stars, components))):
-            if all_pairs := crossing <= many or not found:
-                one, other = (_side(left.join(shapes, "doc_id"), x) for x in "ab")
-                pairs = one.join(other, "key").where(F.col("a_component") < F.col("b_component"))
-                more = _linked(pairs.where(_may_link(percent)), docs, outlines, width, percent, scratch)
+            entries = left.join(shapes, "doc_id")
+            if all_pairs := crossing <= many or crossing > 0.9 * before:
+                one, other = (_side(entries, x) for x in "ab")
+                pairs = one.join(other, "key").where(F.col("a_component") < F.col("b_component")).where(_may_link(percent))
             else:
-                order = left.repartition("key").sortWithinPartitions("key", F.xxhash64("doc_id", F.lit(attempt)))
-                more = links_among(_pairs_in_lists(order.select("key", "doc_id"), neighbours=True).select("a", "b").distinct())
+                order = entries.select("key", "doc_id", "component", "n", *BITMAP).repartition("key")
+                pairs = _pairs_between_components(order.sortWithinPartitions("key", F.xxhash64("doc_id")), percent)
+            more = _linked(pairs, docs, outlines, width, percent, scratch)
             merged = _merged(components, more, scratch)
-            components, found, attempt = components if merged is None else merged, merged is not None, attempt + 1
+            components, before = components if merged is None else merged, crossing
             if all_pairs:
                 break
         # Copies follow the document that stood for them.

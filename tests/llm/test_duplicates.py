@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup
+from ledgerlens.llm import line_dedup, set_join
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.set_join import _merged, differing_bits, near_duplicate_groups, outline
@@ -48,6 +48,27 @@ def test_near_duplicates_equal_brute_force(spark):
     ]
 
 
+def test_chains_of_near_copies_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "PAIRS_PER_DOCUMENT", 0)
+    rng, texts = random.Random(2), []
+    for chain in range(2):
+        words = [f"c{chain}w{i}" for i in range(150)]
+        for _ in range(12):
+            words[rng.randrange(150)] = f"v{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    got = near_duplicate_groups(table(spark, texts), width=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 12 * 12 for i in range(24)}
+
+
+def test_each_component_proposes_one_pair():
+    bits = np.zeros((200, 8), np.uint64)
+    bits[:, 7] = np.uint64(1 << 63)
+    bits[0, 7], bits[199, 0] = 0, (1 << 40) - 1
+    components = np.array([0, *[1] * 198, 2])
+    one, other = set_join.nearest_pairs(components, np.full(200, 100), bits, 90)
+    assert set(components[one]) == {0, 1} and len(one) == 2 and 0 in other
+
+
 def test_outlines_tell_large_sets_apart_and_lose_no_link():
     rng = np.random.default_rng(3)
     for size in (3, 100, 2000, 20_000):
